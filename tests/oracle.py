@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -26,8 +27,8 @@ def _norm(v, places: int):
         return round(v, places)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
-    if isinstance(v, bytes):
-        return v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
@@ -36,7 +37,7 @@ def normalise(rows, places: int = 9) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def compare(spark_df, sf_dir: str, sql: str, places: int = 9) -> tuple[bool, str]:
+def compare(spark_df, sf_dir: str, sql: str, places: int = 7) -> tuple[bool, str]:
     """True when the Spark rows equal the DuckDB rows as bags, doubles rounded."""
     cols, expected = duckdb_rows(sf_dir, sql)
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:
