@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +73,6 @@ class FilmStore:
 
     def loaded_files(self) -> DataFrame:
         """(tbl, file_name) of every file already loaded."""
-        return self.table_manifest()
-
-    def table_manifest(self) -> DataFrame:
         return self._raw("_batches").select("tbl", "file_name")
 
     def load(self, lines: dict[str, DataFrame], batch: str) -> FilmTables:
@@ -95,19 +91,17 @@ class FilmStore:
             done = loaded.where(F.col("tbl") == name).select("file_name")
             fresh[name] = df.join(done, "file_name", "left_anti")
         stored = {name: self.table(name, committed) for name in LOAD_ORDER}
-        tables = build_film_tables(fresh, stored)
-        # Accepted parents feed the children's checks, the duplicate rejects
-        # and the writes; keep them rather than recomputing them per write.
-        kept = [getattr(tables, name).persist(StorageLevel.MEMORY_AND_DISK) for name in LOAD_ORDER]
+        # Each table's outcome feeds its own write, its children's checks
+        # and the reject table; it is computed once and kept for the batch.
+        tables = build_film_tables(fresh, stored, persist=True)
         for name in LOAD_ORDER:
-            self._write(name, getattr(tables, name).select(*COLUMNS[name]), batch)
+            self._write(name, tables.table(name), batch)
         self._write("rejects", tables.rejects, batch)
-        for df in kept:
-            df.unpersist()
         manifest = tables.lines.select("tbl", "file_name").distinct()
         manifest.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self._path("_batches")
         )
+        tables.unpersist()
         return self._as_tables(self.committed_batches())
 
     def _write(self, name: str, df: DataFrame, batch: str) -> None:
@@ -120,9 +114,10 @@ class FilmStore:
         )
 
     def _as_tables(self, batches: Sequence[str]) -> FilmTables:
+        """The stored rows as tables (without line identities or outcomes)."""
         parts = {name: self.table(name, batches) for name in LOAD_ORDER}
         rejects = self.table("rejects", batches)
-        return FilmTables(**parts, rejects=rejects, lines=rejects.select("tbl", "file_name", "line_no"))
+        return FilmTables(**parts, rejects=rejects, lines=rejects.select("tbl", "file_name", "line_no"), outcomes={})
 
     def counts(self) -> DataFrame:
         """Per table: lines loaded, accepted, and rejects by reason."""

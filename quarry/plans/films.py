@@ -23,11 +23,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import cut_trailing_spaces, in_int32, too_long
-from quarry.operators.constraints import first_per_key, first_reason, missing_parents, not_first
+from quarry.operators.constraints import first_per_key, first_reason, missing_parents
 from quarry.sources import film_files as ff
 
 NAME_LIMIT = 30
@@ -114,7 +115,9 @@ class FilmTables:
 
     ``person`` .. ``directs`` carry file_name and line_no of the line each row
     came from; ``rejects`` has tbl, file_name, line_no, reason; ``lines``
-    has tbl, file_name, line_no for every data line read.
+    has tbl, file_name, line_no for every data line read; ``outcomes`` maps
+    each table to all its lines with the table's columns and the final reason
+    (NULL when accepted).
     """
 
     person: DataFrame
@@ -124,38 +127,57 @@ class FilmTables:
     directs: DataFrame
     rejects: DataFrame
     lines: DataFrame
+    outcomes: dict[str, DataFrame]
 
     def table(self, name: str) -> DataFrame:
         """The accepted rows of one table, with only its own columns."""
         return getattr(self, name).select(*COLUMNS[name])
 
+    def unpersist(self) -> None:
+        for df in self.outcomes.values():
+            df.unpersist()
 
-def _accept(
+
+def _with_reason(df: DataFrame, reason) -> DataFrame:
+    return df.withColumn("reason", reason.cast("string"))
+
+
+def _table_outcome(
     table: str,
     checked: DataFrame,
+    parents: list[tuple[str, DataFrame, str, str]] | None,
     stored_keys: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split column-valid candidates into accepted rows and duplicate rejects."""
-    candidates = checked.where(F.col("reason").isNull()).drop("reason")
-    fresh = candidates
+    """(accepted rows, every line with its final reason) for one table."""
+    cols = ["file_name", "line_no", *COLUMNS[table]]
+    invalid = checked.where(F.col("reason").isNotNull())
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    pieces = [invalid]
+    if parents:
+        marked = missing_parents(valid, parents)
+        pieces.append(_with_reason(marked.where(F.col("missing").isNotNull()).select(*cols), F.lit("orphan")))
+        valid = marked.where(F.col("missing").isNull()).drop("missing")
+    fresh = valid
     if stored_keys is not None:
-        fresh = candidates.join(stored_keys, KEYS[table], "left_anti")
+        fresh = valid.join(stored_keys, KEYS[table], "left_anti")
     accepted = first_per_key(fresh, KEYS[table])
-    dup = not_first(candidates, accepted).select(
-        F.lit(table).alias("tbl"), "file_name", "line_no", F.lit("duplicate").alias("reason")
-    )
-    return accepted, dup
-
-
-def _column_rejects(table: str, checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select(
-        F.lit(table).alias("tbl"), "file_name", "line_no", "reason"
+    flags = accepted.select("file_name", "line_no", F.lit(True).alias("_accepted"))
+    decided = valid.join(flags, ["file_name", "line_no"], "left")
+    pieces.append(
+        _with_reason(
+            decided.select(*cols, "_accepted"), F.when(F.col("_accepted").isNull(), F.lit("duplicate"))
+        ).drop("_accepted")
     )
+    outcome = pieces[0]
+    for piece in pieces[1:]:
+        outcome = outcome.unionByName(piece)
+    return accepted, outcome
 
 
 def build_film_tables(
     lines: dict[str, DataFrame],
     stored: dict[str, DataFrame] | None = None,
+    persist: bool = False,
 ) -> FilmTables:
     """Check and key the five film files, parents before children.
 
@@ -163,26 +185,22 @@ def build_film_tables(
     table names to rows accepted by earlier loads: their keys count as taken
     (a new line with such a key is a duplicate) and their parents count as
     present for the foreign-key check.
+
+    With ``persist`` each table's outcome is computed once and kept, and the
+    accepted rows are read from it, as a loader that writes both the tables
+    and the rejects wants. Without it the accepted rows come straight from
+    the key aggregate, the cheapest plan for a question over the tables.
     """
     stored = stored or {}
-    out: dict[str, DataFrame] = {}
-    rejects = []
-    seen = []
+    accepted: dict[str, DataFrame] = {}
+    outcomes: dict[str, DataFrame] = {}
 
     def keys_of(name: str) -> DataFrame | None:
         s = stored.get(name)
         return None if s is None else s.select(*KEYS[name])
 
-    for table in ("person", "movie", "director"):
-        checked = checked_lines(table, lines[table])
-        seen.append(checked.select(F.lit(table).alias("tbl"), "file_name", "line_no"))
-        rejects.append(_column_rejects(table, checked))
-        accepted, dup = _accept(table, checked, keys_of(table))
-        rejects.append(dup)
-        out[table] = accepted
-
     def parent_ids(name: str) -> DataFrame:
-        ids = out[name].select("id")
+        ids = accepted[name].select("id")
         if name in stored:
             ids = ids.unionByName(stored[name].select("id"))
         return ids
@@ -191,31 +209,29 @@ def build_film_tables(
         "actsin": [("person", "pid"), ("movie", "mid")],
         "directs": [("director", "did"), ("movie", "mid")],
     }
-    for table, parents in bridges.items():
+    for table in ff.LOAD_ORDER:
         checked = checked_lines(table, lines[table])
-        seen.append(checked.select(F.lit(table).alias("tbl"), "file_name", "line_no"))
-        rejects.append(_column_rejects(table, checked))
-        valid = checked.where(F.col("reason").isNull())
-        marked = missing_parents(
-            valid, [(p, parent_ids(p), col, "id") for p, col in parents]
-        )
-        rejects.append(
-            marked.where(F.col("missing").isNotNull()).select(
-                F.lit(table).alias("tbl"), "file_name", "line_no", F.lit("orphan").alias("reason")
-            )
+        parents = None
+        if table in bridges:
+            parents = [(p, parent_ids(p), col, "id") for p, col in bridges[table]]
+        rows, outcome = _table_outcome(table, checked, parents, keys_of(table))
+        if persist:
+            outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
+            rows = outcome.where(F.col("reason").isNull()).drop("reason")
+        accepted[table] = rows
+        outcomes[table] = outcome
+
+    rejects = None
+    seen = None
+    for table in ff.LOAD_ORDER:
+        o = outcomes[table]
+        r = o.where(F.col("reason").isNotNull()).select(
+            F.lit(table).alias("tbl"), "file_name", "line_no", "reason"
         )
-        kept = marked.where(F.col("missing").isNull()).drop("missing")
-        accepted, dup = _accept(table, kept, keys_of(table))
-        rejects.append(dup)
-        out[table] = accepted
-
-    all_rejects = rejects[0]
-    for r in rejects[1:]:
-        all_rejects = all_rejects.unionByName(r)
-    all_lines = seen[0]
-    for s in seen[1:]:
-        all_lines = all_lines.unionByName(s)
-    return FilmTables(**out, rejects=all_rejects, lines=all_lines)
+        s_ = o.select(F.lit(table).alias("tbl"), "file_name", "line_no")
+        rejects = r if rejects is None else rejects.unionByName(r)
+        seen = s_ if seen is None else seen.unionByName(s_)
+    return FilmTables(**accepted, rejects=rejects, lines=seen, outcomes=outcomes)
 
 
 def film_tables(spark: SparkSession, root: str) -> FilmTables:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import price_from_text, year_from_text
+from quarry.session import scratch_path
 from quarry.sources.pages import LISTING_FIELDS, page_records, select_pages
 
 RAW_COLUMNS = ["row_id", "page_id", "pos", *LISTING_FIELDS]
@@ -64,10 +65,19 @@ def number_records(records: DataFrame) -> DataFrame:
     ).drop("_start")
 
 
-def extract(pages: DataFrame, n_pages: int = 34) -> DataFrame:
-    """Raw listing records of the selected pages, six nullable text fields each."""
+def extract(pages: DataFrame, n_pages: int = 34, workdir: str | None = None) -> DataFrame:
+    """Raw listing records of the selected pages, six nullable text fields each.
+
+    Parsing is the costly step and numbering reads the records twice (counts,
+    then rows), so the parsed records are written once as parquet under
+    ``workdir`` (default: a fresh folder under the checkpoint directory) and
+    both reads use that table.
+    """
+    spark = pages.sparkSession
+    target = workdir or scratch_path(spark, "listing-records")
     chosen = select_pages(pages, n_pages).select("page_id", "html")
-    return number_records(page_records(chosen).drop("text")).select(*RAW_COLUMNS)
+    page_records(chosen).drop("text").write.mode("overwrite").parquet(target)
+    return number_records(spark.read.parquet(target)).select(*RAW_COLUMNS)
 
 
 def clean(raw: DataFrame) -> DataFrame:

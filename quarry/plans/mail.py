@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions import features as ft
 from quarry.operators import classify, vectors
+from quarry.session import spread
 
 N_MESSAGE_FEATURES = len(ft.MESSAGE_WORDS) + len(ft.MESSAGE_CHARS) + 3
 
 
 def read_mail(spark: SparkSession, root: str) -> DataFrame:
     """The raw deliveries table under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/mail_messages.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/mail_messages.parquet"))
 
 
 def messages(mail: DataFrame) -> DataFrame:

@@ -90,3 +90,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, base))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(conf_key, "true")
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    Large inputs arrive in many file splits and pass through unchanged (no
+    shuffle); a small input stored as one row group would otherwise feed a
+    costly Python stage from a single task.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import spread
 from quarry.functions.text import (
     is_decimal_integer,
     is_decimal_number,
@@ -35,8 +36,8 @@ LOAD_ORDER = ["person", "movie", "director", "actsin", "directs"]
 
 
 def read_line_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A raw line table stored as parquet under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+    """A raw line table stored as parquet under ``root``, spread over the cores."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet"))
 
 
 def read_film_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import ship_package
+from quarry.session import ship_package, spread
 
 
 @dataclass(frozen=True)
@@ -229,7 +229,7 @@ def page_records(
             ]
             yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "pos", "text", *names])
 
-    return pages.select("page_id", "html").mapInArrow(run, records_schema(names))
+    return spread(pages.select("page_id", "html")).mapInArrow(run, records_schema(names))
 
 
 def page_number(url: Column) -> Column:
