@@ -128,8 +128,12 @@ def test_stand_in_network_weights_follow_their_rule():
 
 
 def test_svm_objective_is_near_a_dual_coordinate_descent_optimum(spark, sf001):
+    from quarry.operators.svm import fit_hinge_svm
+
     data = S.scaled(S.line_split(S.rows(spark, sf001))).where("split = 'train'")
     w, b = classify.linear_svm_fit(data)
+    # The fit certifies its own duality gap; within 1% means within 1% of the minimum.
+    assert fit_hinge_svm.last_gap <= 0.01
     pdf = data.select("scaled", "label").toPandas()
     x = np.array(pdf.scaled.tolist())
     y = np.where(pdf.label.values == 1, 1.0, -1.0)
