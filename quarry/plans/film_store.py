@@ -114,10 +114,15 @@ class FilmStore:
         )
 
     def _as_tables(self, batches: Sequence[str]) -> FilmTables:
-        """The stored rows as tables (without line identities or outcomes)."""
+        """The stored rows as tables.
+
+        The typed tables keep no line identities, so ``lines`` is empty and
+        there are no outcomes; ``counts`` gives the per-table line counts.
+        """
         parts = {name: self.table(name, batches) for name in LOAD_ORDER}
         rejects = self.table("rejects", batches)
-        return FilmTables(**parts, rejects=rejects, lines=rejects.select("tbl", "file_name", "line_no"), outcomes={})
+        no_lines = self.spark.createDataFrame([], "tbl string, file_name string, line_no bigint")
+        return FilmTables(**parts, rejects=rejects, lines=no_lines, outcomes={})
 
     def counts(self) -> DataFrame:
         """Per table: lines loaded, accepted, and rejects by reason."""
