@@ -79,3 +79,7 @@ RANK_LOOKUP_SQL = with_ranks("SELECT id, rank AS val FROM ranks WHERE id = 1")
 RANK_SUMMARY_SQL = with_ranks(
     "SELECT max(rank) AS max_val, CAST(count(*) AS BIGINT) AS nodes FROM ranks"
 )
+PAGERANK_TOP_NODES_SQL = with_ranks("""
+SELECT r.id, r.rank, CAST(coalesce(c.k, 0) AS BIGINT) AS in_degree FROM ranks r
+LEFT JOIN (SELECT dst, count(*) AS k FROM links GROUP BY dst) c ON c.dst = r.id
+ORDER BY r.rank DESC, r.id LIMIT 10""")

@@ -104,3 +104,18 @@ def rank_lookup_job(spark: SparkSession, root: str) -> DataFrame:
 def rank_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Largest rank and node count through SQL."""
     return rank_summary(spark, ranks(spark, root))
+
+
+def top_ranked_nodes(spark: SparkSession, ranked: DataFrame, links_df: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest-ranked nodes with their in-degree, ties by id."""
+    return (
+        ranked.join(graph.in_degree_with_zeros(links_df), "id")
+        .select("id", "rank", "in_degree")
+        .orderBy(F.desc("rank"), "id")
+        .limit(k)
+    )
+
+
+def pagerank_top_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-ranked nodes of the link graph with their in-degree."""
+    return top_ranked_nodes(spark, ranks(spark, root), read_links(spark, root))
