@@ -266,3 +266,12 @@ def films_by_year_rank(spark: SparkSession, root: str) -> DataFrame:
 def movie_rank_summary(spark: SparkSession, root: str) -> DataFrame:
     """Highest rank, film count and rated film count."""
     return fq.movie_rank_summary(film_tables(spark, root))
+
+
+def film_load_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per table, file and reason, to show which files carry the dirt."""
+    return (
+        film_tables(spark, root)
+        .rejects.groupBy("tbl", "file_name", "reason")
+        .agg(F.count("*").alias("lines"))
+    )

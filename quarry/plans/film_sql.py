@@ -275,3 +275,7 @@ FROM directs""")
 MOVIE_DELETE_RESTRICT_SQL = with_films("""
 SELECT id, (id IN (SELECT mid FROM actsin) OR id IN (SELECT mid FROM directs)) AS blocked
 FROM movie WHERE year < 1900""")
+
+FILM_LOAD_REJECT_SUMMARY_SQL = f"""
+SELECT tbl, file_name, reason, CAST(count(*) AS BIGINT) AS lines
+FROM ({FILM_LOAD_REJECTS_SQL}) GROUP BY tbl, file_name, reason"""
