@@ -37,13 +37,18 @@ class Words(NamedTuple):
     key: np.ndarray  # uint64 fingerprint of the word, A-Z lower-cased
     text: np.ndarray  # index of the text that holds it
     start: np.ndarray  # byte where it starts in the joined bytes
+    stems: list[tuple[np.ndarray, np.ndarray]]  # for each stem size: words that are longer, their stems' fingerprints
 
 
-def words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
-    """Fingerprints of all words, in order. A word is a run of bytes outside ``separators``."""
+def words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE, stems: range = range(0)) -> Words:
+    """Fingerprints of all words, in order. A word is a run of bytes outside ``separators``.
+
+    ``stems`` also gives fingerprints of the words' first bytes, in each of these sizes.
+    """
     none = np.zeros(0, np.int64)
+    nothing = Words(none.astype(np.uint64), none, none, [(none, none.astype(np.uint64)) for _ in stems])
     if not len(data):
-        return Words(none.astype(np.uint64), none, none)
+        return nothing
     value = _byte_codes(separators)[data]
     inside = value != 0
     first = inside.copy()
@@ -52,12 +57,19 @@ def words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE)
     first[begins] = inside[begins]
     start = np.flatnonzero(first)
     if not len(start):
-        return Words(none.astype(np.uint64), none, none)
+        return nothing
     value = value[start[0] :]
     span = np.diff(np.append(start, len(data)))
     place = np.arange(len(value)) - np.repeat(start - start[0], span)
     value *= _place_codes(1 << int(span.max()).bit_length())[place]
-    return Words(mix(np.add.reduceat(value, start - start[0])), np.searchsorted(bounds, start, side="right") - 1, start)
+    begin, parts = start - start[0], []
+    if stems:
+        size = np.add.reduceat(value != 0, begin, dtype=np.int64)
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value)))
+        for k in stems:
+            longer = np.flatnonzero(size > k)
+            parts.append((longer, mix(total[begin[longer] + k] - total[begin[longer]] + np.uint64(k))))
+    return Words(mix(np.add.reduceat(value, begin)), np.searchsorted(bounds, start, side="right") - 1, start, parts)
 
 
 def shingles(found: Words, texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
