@@ -116,7 +116,8 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     measured = text_measures(docs, text)
     base_failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
-    passes = cascade(measured, rejection_rules(text))
+    # always true, but a row number keeps Spark from copying all measures into a caller's filter on ``kept``
+    passes = cascade(measured, rejection_rules(text)) & (F.monotonically_increasing_id() >= 0)
     return measured.withColumns({"base_failed": base_failed, "kept": F.when(base_failed, False).otherwise(passes)})
 
 
