@@ -112,12 +112,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _blocks(described: DataFrame, percent: int) -> DataFrame:
     """(set, block) of all sets that share a rare n-gram with a different set."""
-    distinct = described.where(F.size("grams") > 0).select("set", "n", "grams").dropDuplicates(["set"])
-    grams = saved(distinct, "sets").select("set", "n", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").count().where("count > 1")
-    counted = grams.join(shared, "gram").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
+    distinct = saved(described.where(F.size("grams") > 0).select("set", "n", "grams").dropDuplicates(["set"]), "sets")
+    # counted and joined in one partitioning, so all n-grams are shuffled once
+    grams = distinct.select("set", F.explode("grams").alias("gram")).repartition("gram")
+    shared = grams.groupBy("gram").agg(F.count("set").alias("count")).where("count > 1")
+    counted = grams.join(shared, "gram").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
     leave = F.floor(F.ceil(F.col("n") * percent / 100) / 10)
-    rare = counted.select("set", F.explode(F.slice("grams", 1, F.greatest(F.lit(0), F.size("grams") - leave).cast("int"))["gram"]).alias("gram"))
+    keep = F.greatest(F.lit(0), F.size("grams") - leave).cast("int")
+    rare = counted.join(distinct.select("set", "n"), "set").select("set", F.explode(F.slice("grams", 1, keep)["gram"]).alias("gram"))
     rare = saved(rare, "rare-grams")
     hubs = rare.groupBy("gram").agg(F.min("set").alias("b"))
     return components(rare.join(hubs, "gram").select(F.col("set").alias("a"), "b")).select(F.col("node").alias("set"), F.col("label").alias("block"))
@@ -266,11 +268,11 @@ def duplicate_groups(docs: DataFrame, like: Likeness, text: str = "text", key: s
     blocks = saved(_blocks(described, like.percent), "blocks")
     parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     blocks = blocks.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
-    sets = _full_sets(docs, blocks, like).join(blocks, "set").withColumn("label", F.col("set"))
+    sets = saved(_full_sets(docs, blocks, like).join(blocks, "set").withColumn("label", F.col("set")), "block-sets")
     links = saved(_links(sets, ["block", "part"], like.percent), "part-links")
     large = blocks.where("parts > 1")
     if not large.isEmpty():
-        links = _joined(saved(sets.where("parts > 1").dropDuplicates(["set"]), "large-blocks"), links, like.percent)
+        links = _joined(sets.where("parts > 1").dropDuplicates(["set"]), links, like.percent)
 
     label = components(links).withColumnRenamed("node", "set")
     classes = described.where("set is not null").groupBy("set").agg(F.min("key").alias("least"))
