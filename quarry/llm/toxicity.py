@@ -128,7 +128,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     table = _documents_with(sample, wanted).toPandas()
     toxic, clean = (table[c].to_numpy(np.float64) for c in ("toxic", "clean"))
     expected = (toxic + clean) * bad / max(1, total)
-    telling = (toxic - expected > 4 * np.sqrt(expected + 1)) & (toxic > 3 * expected)
+    telling = (toxic - expected > 4 * np.sqrt(expected + 1)) & (toxic * (total - bad) > 3 * clean * bad)
     keys = np.sort(table["key"].to_numpy(np.int64)[telling].view(np.uint64))
     if not len(keys) or bad == total:
         return Model(keys[:0], np.zeros(0), -12.0)
