@@ -110,7 +110,7 @@ def price_from_text(s: Column, skip: int = 3) -> Column:
 
     ``US$12.50`` gives 12.5; ``US$1,234.50`` does not parse and gives NULL.
     """
-    return F.trim(F.substring(s, skip + 1, 1 << 30)).try_cast("double")
+    return number_or_null(F.trim(F.substring(s, skip + 1, 1 << 30)))
 
 
 def document_id(*parts: Column) -> Column:

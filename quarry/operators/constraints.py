@@ -64,7 +64,8 @@ def missing_parents(
 
     ``parents`` holds ``(name, parent_df, child_column, parent_column)``. The
     result is NULL when every parent exists, the parent's name when one is
-    absent, and ``both`` when two are. Parent keys are de-duplicated first, so
+    absent, and their names joined by commas when several are; of two parents,
+    ``both``. Parent keys are de-duplicated first, so
     the join never multiplies child rows; adaptive execution broadcasts the
     key set only when its measured size is small and otherwise splits the
     skewed child keys.
@@ -76,12 +77,10 @@ def missing_parents(
         keys = parent.select(F.col(parent_col).alias(child_col)).distinct().withColumn(flag, F.lit(True))
         out = out.join(keys, child_col, "left")
         flags.append((name, F.col(flag).isNull()))
-    missing = None
-    if len(flags) == 1:
-        missing = F.when(flags[0][1], F.lit(flags[0][0]))
-    else:
-        (n1, m1), (n2, m2) = flags[:2]
-        missing = F.when(m1 & m2, F.lit("both")).when(m1, F.lit(n1)).when(m2, F.lit(n2))
+    names = F.concat_ws(",", *(F.when(absent, F.lit(name)) for name, absent in flags))
+    missing = F.when(names != "", names)
+    if len(flags) == 2:
+        missing = F.when(flags[0][1] & flags[1][1], F.lit("both")).otherwise(missing)
     return out.withColumn("missing", missing).drop(*[f"_has_{i}" for i in range(len(parents))]).select(
         *child.columns, "missing"
     )

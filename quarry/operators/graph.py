@@ -159,5 +159,5 @@ def _pagerank_round(ranks: DataFrame, w: DataFrame, n_nodes: int, damping: float
 def rank_lines(ranks: DataFrame) -> DataFrame:
     """One text line ``id <rank>`` per node."""
     return ranks.select(
-        F.concat_ws(" ", F.col("id").cast("string"), F.col("rank").cast("string")).alias("value")
+        F.concat(F.col("id").cast("string"), F.lit(" <"), F.col("rank").cast("string"), F.lit(">")).alias("value")
     )

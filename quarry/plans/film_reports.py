@@ -100,29 +100,36 @@ def film_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return film_tables(spark, root).rejects
 
 
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    path = scratch_path(spark, f"table-{name}")
+    table = film_tables(spark, root).table(name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def person_load(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted person table."""
-    return film_tables(spark, root).table("person")
+    """Write the accepted person table and read it back."""
+    return _stored(spark, root, "person")
 
 
 def movie_load(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted movie table."""
-    return film_tables(spark, root).table("movie")
+    """Write the accepted movie table and read it back."""
+    return _stored(spark, root, "movie")
 
 
 def director_load(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted director table."""
-    return film_tables(spark, root).table("director")
+    """Write the accepted director table and read it back."""
+    return _stored(spark, root, "director")
 
 
 def actsin_load(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted cast bridge."""
-    return film_tables(spark, root).table("actsin")
+    """Write the accepted cast bridge and read it back."""
+    return _stored(spark, root, "actsin")
 
 
 def directs_load(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted directing bridge."""
-    return film_tables(spark, root).table("directs")
+    """Write the accepted directing bridge and read it back."""
+    return _stored(spark, root, "directs")
 
 
 def remap_director_keys(
@@ -241,20 +248,16 @@ def best_movies_in_years(spark: SparkSession, root: str, export_dir: str | None
 def export_top_movies(top: DataFrame, folder: str, start: int, end: int, k: int) -> str:
     """Write ranked films in order, headerless and ';'-separated, as ``{start}-{end}top{k}.csv``.
 
-    The rows are already limited to k, so a single output file is cheap.
+    The rows are already limited to k, so they pass through the driver into one file.
     """
     path = f"{folder.rstrip('/')}/{start}-{end}top{k}.csv"
-    (
-        top.orderBy(F.desc_nulls_last("rank"), "id")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("sep", ";")
-        .option("header", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {"sep": ";", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = top.orderBy(F.desc_nulls_last("rank"), "id").select(F.to_csv(F.struct(*top.columns), options)).collect()
+    spark = top.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    out.write("".join(f"{r[0]}\n" for r in rows).encode())
+    out.close()
     return path
 
 

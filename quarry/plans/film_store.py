@@ -16,6 +16,8 @@ the manifest are skipped, so a rerun over loaded files adds nothing.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +56,10 @@ class FilmStore:
 
     def ensure_tables(self) -> None:
         """Create the typed tables, the reject table and the manifest if absent."""
+        # an empty first partition, so that readers know the partition column before any rows arrive
         for name in [*LOAD_ORDER, "rejects", "_batches"]:
-            empty = self.spark.createDataFrame([], self._schema(name))
-            empty.write.mode("append").partitionBy("batch").parquet(self._path(name))
+            empty = self.spark.createDataFrame([], self._schema(name)).drop("batch")
+            empty.write.mode("ignore").parquet(f"{self._path(name)}/batch=none")
 
     def _raw(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._schema(name)).parquet(self._path(name))
@@ -82,14 +85,16 @@ class FilmStore:
         present, so the result equals one load over all files together when
         every parent arrives no later than its children.
         """
+        # What was loaded is decided by file alone; a name of its own keeps a rerun apart from earlier batches.
+        batch = f"{batch}-{uuid.uuid4().hex}"
         committed = self.committed_batches()
-        if batch in committed:
-            return self._as_tables(committed)
         loaded = self._raw("_batches").where(F.col("batch").isin(committed)).select("tbl", "file_name")
         fresh = {}
         for name, df in lines.items():
             done = loaded.where(F.col("tbl") == name).select("file_name")
             fresh[name] = df.join(done, "file_name", "left_anti")
+        if all(df.isEmpty() for df in fresh.values()):
+            return self._as_tables(committed)
         stored = {name: self.table(name, committed) for name in LOAD_ORDER}
         # Each table's outcome feeds its own write, its children's checks
         # and the reject table; it is computed once and kept for the batch.
@@ -97,7 +102,9 @@ class FilmStore:
         for name in LOAD_ORDER:
             self._write(name, tables.table(name), batch)
         self._write("rejects", tables.rejects, batch)
-        manifest = tables.lines.select("tbl", "file_name").distinct()
+        # every file counts as loaded, also one with nothing but a header
+        files = [df.select(F.lit(name).alias("tbl"), "file_name").distinct() for name, df in fresh.items()]
+        manifest = reduce(DataFrame.unionByName, files)
         manifest.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             self._path("_batches")
         )

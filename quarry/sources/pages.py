@@ -234,8 +234,10 @@ def page_records(
 
 def page_number(url: Column) -> Column:
     """The integer ``page`` query parameter, 1 when absent, NULL when not an integer."""
-    raw = F.try_parse_url(url, F.lit("QUERY"), F.lit("page"))
-    return F.when(raw.isNull(), F.lit(1)).otherwise(
+    # read from the text itself: a URL need not be well-formed for its page to count
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    raw = F.regexp_extract(query, r"(?:^|&)page=([^&]*)", 1)
+    return F.when(~query.rlike(r"(?:^|&)page="), F.lit(1)).otherwise(
         F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
     )
 

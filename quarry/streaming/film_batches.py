@@ -3,8 +3,8 @@
 Files arrive in batches named by the number in their file name
 (``people-00003.txt`` belongs to batch ``00003``). Batches are loaded in
 order into a ``FilmStore``, each against the rows accepted so far; the
-store's manifest records which batches and files are loaded, so a restarted
-run skips them and reprocessing a loaded file adds nothing.
+store's manifest records which files are loaded, so a restarted run goes on
+with the others and reprocessing a loaded file adds nothing.
 """
 
 from __future__ import annotations
@@ -23,16 +23,18 @@ def batch_of(file_name: Column) -> Column:
 
 
 def pending_batches(lines: dict[str, DataFrame], store: FilmStore) -> list[str]:
-    """Batch ids present in the files but not yet loaded, in order.
+    """Batches with a file that the store has not loaded, in order.
 
-    Only distinct file names (one per file) reach the driver.
+    A file that arrives late for an old batch makes that batch pending again;
+    files without a number form a batch of their own, named ''. Only batch
+    names reach the driver.
     """
     names = None
-    for df in lines.values():
-        n = df.select(batch_of(F.col("file_name")).alias("batch")).distinct()
+    for table, df in lines.items():
+        n = df.select(F.lit(table).alias("tbl"), "file_name").distinct()
         names = n if names is None else names.unionByName(n)
-    seen = set(store.committed_batches())
-    return sorted(r[0] for r in names.distinct().collect() if r[0] not in seen)
+    fresh = names.join(store.loaded_files(), ["tbl", "file_name"], "left_anti")
+    return sorted(r[0] for r in fresh.select(batch_of(F.col("file_name"))).distinct().collect())
 
 
 def load_batches(

@@ -1,11 +1,11 @@
 """Scoring mail with a fitted spam model as deliveries arrive.
 
-Each micro-batch collapses repeated deliveries, drops messages already
-scored by earlier batches (an anti-join against the output table, so no
-state store has to hold every id), scores the rest and writes them as the
-batch's own partition. A replayed batch overwrites its partition and
-compares only against earlier batches, so a restart neither loses nor
-repeats a message, late rows included.
+Each micro-batch collapses its repeated deliveries, scores the messages and
+writes them as its own partition, without looking at earlier output. A
+message delivered again in a later batch has a row in each; reading keeps the
+earliest arrival and the score of the first body over all deliveries, as a
+batch job over all mail would. A replayed batch overwrites its partition, so
+a restart neither loses nor repeats a message.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from quarry.plans.mail import SpamModel, message_features, messages
 MAIL_SCHEMA = (
     "msg_id bigint, received_at timestamp, sender string, subject string, body string, is_spam int"
 )
-SCORED_SCHEMA = "msg_id bigint, received_at timestamp, probability double, prediction int, batch bigint"
+SCORED_SCHEMA = "msg_id bigint, received_at timestamp, probability double, prediction int, body string, batch bigint"
 
 
 def _ensure(spark: SparkSession, output: str) -> None:
@@ -37,16 +37,10 @@ def run_mail_stream(
     _ensure(spark, output)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = (
-            spark.read.schema(SCORED_SCHEMA)
-            .parquet(output)
-            .where(F.col("batch") < batch_id)
-            .select("msg_id")
-        )
-        fresh = messages(batch).join(earlier, "msg_id", "left_anti")
-        feats = message_features(fresh).join(fresh.select("msg_id", "received_at"), "msg_id")
+        fresh = messages(batch)
+        feats = message_features(fresh).join(fresh.select("msg_id", "received_at", "body"), "msg_id")
         scored = model.score(feats).select(
-            "msg_id", "received_at", "probability", "prediction", F.lit(batch_id).cast("bigint").alias("batch")
+            "msg_id", "received_at", "probability", "prediction", "body", F.lit(batch_id).cast("bigint").alias("batch")
         )
         (
             scored.write.mode("overwrite")
@@ -67,6 +61,9 @@ def run_mail_stream(
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """(msg_id, received_at, probability, prediction), one row per message."""
-    return spark.read.schema(SCORED_SCHEMA).parquet(output).select(
-        "msg_id", "received_at", "probability", "prediction"
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(output)
+    return scored.groupBy("msg_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by("probability", "body").alias("probability"),
+        F.min_by("prediction", "body").alias("prediction"),
     )

@@ -128,3 +128,18 @@ def test_batches_resume_and_equal_one_load(spark, tmp_path):
     assert load_batches(both, store) == []
     whole = sorted(tuple(r) for r in load_counts(build_film_tables(both)).collect())
     assert sorted(tuple(r) for r in store.counts().collect()) == whole
+
+
+def test_new_late_and_unnumbered_files_load_once(spark, tmp_path):
+    old = tables(spark, person=["1,A,B,F"], suffix="00003")
+    late = tables(spark, person=["2,C,D,M"], movie=["7,F,1999,"], suffix="00003")
+    late = {k: df.withColumn("file_name", F.concat(F.lit("late-"), "file_name")) for k, df in late.items()}
+    plain = {k: df.withColumn("file_name", F.lit("extra.txt")) for k, df in tables(spark, person=["3,E,F,F"]).items()}
+    store = FilmStore(spark, str(tmp_path / "late"))
+    seen = {k: old[k] for k in old}
+    assert load_batches(seen, store) == ["00003"]
+    seen = {k: old[k].unionByName(late[k]).unionByName(plain[k]) for k in old}
+    assert load_batches(seen, store) == ["", "00003"]
+    assert load_batches(seen, store) == []
+    store.load(seen, "all")
+    assert sorted(r.id for r in store.table("person").collect()) == [1, 2, 3]
