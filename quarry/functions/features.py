@@ -27,20 +27,20 @@ def words(body: Column) -> Column:
     return F.transform(F.regexp_extract_all(_body(body), F.lit("[A-Za-z0-9]+"), 0), F.lower)
 
 
+def _equals(word: str):
+    return lambda x: x == F.lit(word.lower())
+
+
 def word_percentages(body: Column, vocabulary: Sequence[str] = MESSAGE_WORDS) -> Column:
     """Array of 100 * matches / words, one per listed word, in list order."""
-    ws = words(body)
-    total = F.size(ws)
 
-    def matches(word: str) -> Column:
-        return F.size(F.filter(ws, lambda x: x == F.lit(word.lower())))
+    def percentages(ws: Column) -> Column:
+        total = F.size(ws)
+        matches = [F.size(F.filter(ws, _equals(w))) for w in vocabulary]
+        return F.array(*[F.when(total > 0, F.lit(100.0) * m / total).otherwise(F.lit(0.0)) for m in matches])
 
-    return F.array(
-        *[
-            F.when(total > 0, F.lit(100.0) * matches(w) / total).otherwise(F.lit(0.0))
-            for w in vocabulary
-        ]
-    )
+    # a list of one body's words: they are extracted once, however many are counted
+    return F.transform(F.array(words(body)), percentages)[0]
 
 
 def char_percentages(body: Column, chars: Sequence[str] = MESSAGE_CHARS) -> Column:

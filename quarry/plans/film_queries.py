@@ -117,18 +117,19 @@ def actors_with_many_directors(t: FilmTables, at_least: int = 10, k: int = 10) -
     )
 
 
-def approx_actors_with_many_directors(t: FilmTables, rsd: float = 0.01) -> DataFrame:
+def approx_actors_with_many_directors(t: FilmTables, log2_size: int = 14) -> DataFrame:
     """Every actor with an estimate of how many distinct directors they worked with.
 
-    HyperLogLog sketches are merged map-side, so no exact de-duplication
-    shuffle of (actor, director) pairs is needed. ``rsd`` is the relative
-    standard deviation of the estimate.
+    Sketches are merged map-side, so no exact de-duplication shuffle of
+    (actor, director) pairs is needed. A sketch lists the few directors of most
+    actors and only grows to ``2 ** log2_size`` registers (a relative standard
+    deviation of 0.8 % by default) for actors with thousands.
     """
     est = (
         t.actsin.select("pid", "mid")
         .join(t.directs.select("did", "mid"), "mid")
         .groupBy(F.col("pid").alias("id"))
-        .agg(F.approx_count_distinct("did", rsd).cast("bigint").alias("numdirectors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("did", log2_size)).alias("numdirectors_est"))
     )
     return t.table("person").join(est, "id").select(
         "id", "fname", "lname", "gender", "numdirectors_est"

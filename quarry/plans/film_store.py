@@ -78,6 +78,11 @@ class FilmStore:
         """(tbl, file_name) of every file already loaded."""
         return self._raw("_batches").select("tbl", "file_name")
 
+    def register_views(self) -> None:
+        """Make the loaded tables known to SQL under their own names; call again after a load."""
+        for name in LOAD_ORDER:
+            self.table(name).createOrReplaceTempView(name)
+
     def load(self, lines: dict[str, DataFrame], batch: str) -> FilmTables:
         """Load the given line tables as one batch, skipping files already loaded.
 

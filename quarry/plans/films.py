@@ -138,40 +138,33 @@ class FilmTables:
             df.unpersist()
 
 
-def _with_reason(df: DataFrame, reason) -> DataFrame:
-    return df.withColumn("reason", reason.cast("string"))
-
-
 def _table_outcome(
     table: str,
     checked: DataFrame,
     parents: list[tuple[str, DataFrame, str, str]] | None,
     stored_keys: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, every line with its final reason) for one table."""
-    cols = ["file_name", "line_no", *COLUMNS[table]]
+    """(accepted rows, every line with its final reason) for one table.
+
+    All lines of a key share their parents, so the first line per key is found
+    before the parents are joined, and a film with very many cast lines
+    reaches these joins without its repeats.
+    """
     invalid = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    pieces = [invalid]
-    if parents:
-        marked = missing_parents(valid, parents)
-        pieces.append(_with_reason(marked.where(F.col("missing").isNotNull()).select(*cols), F.lit("orphan")))
-        valid = marked.where(F.col("missing").isNull()).drop("missing")
     fresh = valid
     if stored_keys is not None:
         fresh = valid.join(stored_keys, KEYS[table], "left_anti")
-    accepted = first_per_key(fresh, KEYS[table])
-    flags = accepted.select("file_name", "line_no", F.lit(True).alias("_accepted"))
-    decided = valid.join(flags, ["file_name", "line_no"], "left")
-    pieces.append(
-        _with_reason(
-            decided.select(*cols, "_accepted"), F.when(F.col("_accepted").isNull(), F.lit("duplicate"))
-        ).drop("_accepted")
-    )
-    outcome = pieces[0]
-    for piece in pieces[1:]:
-        outcome = outcome.unionByName(piece)
-    return accepted, outcome
+    accepted = firsts = first_per_key(fresh, KEYS[table])
+    orphan = F.lit(False)
+    if parents:
+        accepted = missing_parents(firsts, parents).where(F.col("missing").isNull()).drop("missing")
+        valid = missing_parents(valid, parents)
+        orphan = F.col("missing").isNotNull()
+    flags = firsts.select("file_name", "line_no", F.lit(True).alias("_first"))
+    reason = F.when(orphan, "orphan").when(F.col("_first").isNull(), "duplicate")
+    decided = valid.join(flags, ["file_name", "line_no"], "left").withColumn("reason", reason)
+    return accepted, invalid.unionByName(decided.select(*invalid.columns))
 
 
 def build_film_tables(
@@ -205,8 +198,10 @@ def build_film_tables(
             ids = ids.unionByName(stored[name].select("id"))
         return ids
 
+    # Cast lines meet their films first: the shuffle for the people that follows frees Spark to split
+    # a film with very many lines, which it can't do when a grouping reuses the film join's partitions.
     bridges = {
-        "actsin": [("person", "pid"), ("movie", "mid")],
+        "actsin": [("movie", "mid"), ("person", "pid")],
         "directs": [("director", "did"), ("movie", "mid")],
     }
     for table in ff.LOAD_ORDER:

@@ -57,6 +57,7 @@ VOID_TAGS = frozenset(
 P_CLOSERS = frozenset(["p", "div", "h3", "ul"])
 LIST_TAGS = frozenset(["ul", "ol"])
 RAW_TEXT = frozenset(["script", "style"])
+PAGES_TOGETHER = 64
 
 
 class _Element:
@@ -89,8 +90,21 @@ class RecordParser(HTMLParser):
         self.open_records: list[_Record] = []
         self.records: list[_Record] = []
         self.raw_depth = 0
+        self.text: list[str] = []  # pieces of the text node being read
 
     # -- tree building
+    def _end_text(self) -> None:
+        """A text node ends at the next tag or comment; a stray ``<`` inside it only splits its pieces."""
+        text = "".join(self.text).strip()
+        self.text = []
+        if not text:
+            return
+        for rec in self.open_records:
+            rec.texts.append(text)
+        for el in self.stack:
+            for rec, name in el.fields:
+                rec.fields[name].append(text)
+
     def _close_to(self, index: int) -> None:
         while len(self.stack) > index:
             el = self.stack.pop()
@@ -109,6 +123,7 @@ class RecordParser(HTMLParser):
         return -1
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         tag = tag.lower()
         if tag in RAW_TEXT:
             self.raw_depth += 1
@@ -148,10 +163,14 @@ class RecordParser(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag.lower() not in VOID_TAGS and tag.lower() not in RAW_TEXT:
+        if tag.lower() not in VOID_TAGS:
             self.handle_endtag(tag)
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_endtag(self, tag):
+        self._end_text()
         tag = tag.lower()
         if tag in RAW_TEXT:
             self.raw_depth = max(0, self.raw_depth - 1)
@@ -161,19 +180,12 @@ class RecordParser(HTMLParser):
             self._close_to(i)
 
     def handle_data(self, data):
-        if self.raw_depth:
-            return
-        text = data.strip()
-        if not text:
-            return
-        for rec in self.open_records:
-            rec.texts.append(text)
-        for el in self.stack:
-            for rec, name in el.fields:
-                rec.fields[name].append(text)
+        if not self.raw_depth:
+            self.text.append(data)
 
     def finish(self) -> list[_Record]:
         self.close()
+        self._end_text()
         self._close_to(0)
         return self.records
 
@@ -210,7 +222,8 @@ def page_records(
     ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        # a few pages at a time: only their text is held as Python strings
+        for b in (b.slice(at, PAGES_TOGETHER) for b in batches for at in range(0, b.num_rows, PAGES_TOGETHER)):
             ids = b.column("page_id").to_pylist()
             docs = b.column("html").to_pylist()
             cols: dict[str, list] = {"page_id": [], "pos": [], "text": [], **{n: [] for n in names}}

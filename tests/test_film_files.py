@@ -115,7 +115,8 @@ def test_reload_adds_nothing(spark, tmp_path):
     first = sorted(tuple(r) for r in store.counts().collect())
     store.load(lines, "b2")
     assert sorted(tuple(r) for r in store.counts().collect()) == first
-    assert store.table("actsin").count() == 1
+    store.register_views()
+    assert spark.sql("SELECT m.name FROM actsin a JOIN movie m ON m.id = a.mid").first().name == "F"
 
 
 def test_batches_resume_and_equal_one_load(spark, tmp_path):

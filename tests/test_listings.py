@@ -36,6 +36,16 @@ def test_text_nodes_are_stripped_and_joined_without_space():
     assert text == "Salt& Sea"
 
 
+def test_a_stray_less_than_sign_does_not_cut_a_text_node():
+    [(text, fields)] = extract_records('<div class="item-info"><h3 class="title">1 < 2 <!-- x --> or 3</h3></div>')
+    assert (text, fields["title"]) == ("1 < 2or 3", "1 < 2or 3")
+
+
+def test_text_after_a_self_closed_script_is_kept():
+    [(_, fields)] = extract_records('<script src="a.js"/><div class="item-info"><h3 class="title">One</h3></div>')
+    assert fields["title"] == "One"
+
+
 def test_blank_and_missing_fields_are_null_and_first_match_wins():
     html = (
         '<div class="item-info"><h3 class="title">One</h3><h3 class="title">Two</h3>'
