@@ -35,13 +35,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word n-grams agree to 80 % or more: the smallest ``doc_id``.
+    """One row of each group whose five-word n-grams agree to 80 % or more: the one with the smallest ``doc_id``.
 
-    Documents without an id go only if they repeat one that has an id; rows that share an id stay or go together.
+    Rows are told apart by a number of their own, so ids may be null or repeat. A row without an id
+    stays only if its whole group has none.
     """
-    groups = jaccard_join.duplicate_groups(docs, jaccard_join.Likeness(5, 80))
-    extra = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id").distinct()
-    return docs.join(extra.withColumnRenamed("doc_id", "_extra"), F.col("doc_id").eqNullSafe(F.col("_extra")), "left_anti")
+    # saved, because a number must stay with its row in both uses
+    rows = saved(_text_apart(docs).withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    doc_id = F.col("row")["doc_id"]
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "number")
+    groups = jaccard_join.duplicate_groups(rows.select(key.alias("key"), "text"), jaccard_join.Likeness(5, 80), key="key")
+    extra = groups.where("key <> component_id").select("key.number")
+    return _as_before(rows.join(extra, "number", "left_anti"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
