@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 #: Words in a window; a window found twice in a text counts as repetition.
 WINDOW = 8
 _SPACE = r"[\x20\x09-\x0D]+"
+#: Scripts that put no spaces between words.
+UNSPACED = (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan",
+    "Javanese", "Balinese", "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet",
+)
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,10 +82,17 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def rejection_rules(text: str = "text") -> dict[str, Column]:
     """Rules over ``text_measures``, true for texts to reject. None rejects ordinary prose of any language."""
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in UNSPACED)
+
+    def found(letters: str) -> Column:
+        return F.length(F.regexp_replace(body, f"[^{letters}]+", ""))
+
+    # a "word" of an unspaced script is a phrase or sentence, so its length says nothing
+    spaced = found(unspaced) * 2 <= found(rf"\p{{L}}\p{{M}}{unspaced}")
     return {
         "symbols": F.col("n_symbols") * 10 > F.col("n_words"),
         "repeated lines": F.col("n_dup_lines") * 20 > F.col("n_lines") * 7,
-        "word length": (F.col("word_chars") > F.col("n_words") * 15) | (F.col("word_chars") < F.col("n_words") * 2),
+        "word length": ((F.col("word_chars") > F.col("n_words") * 15) & spaced) | (F.col("word_chars") < F.col("n_words") * 2),
         "capitals": F.length(F.regexp_replace(body, r"[^A-Z]+", "")) * 10 > F.col("word_chars") * 3,
         "no letters": F.size(F.array_remove(F.split(body, r"(?U)[^\p{L}]+"), "")) * 2 < F.col("n_words"),
     }

@@ -149,6 +149,20 @@ def test_quality_measures_and_filter(docs, empty):
     assert quality_rules.judged(empty).count() == 0
 
 
+def test_prose_without_spaces_between_words_is_kept(spark):
+    # made up for the test: phrases as long as in ordinary prose, and one text of long tokens
+    texts = {
+        "chinese": [f"今天的天气非常好我们决定一起去公园散步{a}然后回家吃饭。" for a in "一二三四五六七八九十百千万上下左右前后中外"],
+        "japanese": [f"きょうはとてもよいてんきなのでともだちと{a}こうえんへいきました。" for a in "一二三四五六七八九十百千万上下左右前後中外"],
+        "thai": [f"วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวน{a}" for a in "กขคงจฉชซญดตถทธนบปผพฟม"],
+        "tokens": [f"{a}bcdefghijklmnopqrstuvwxyz" for a in "abcdefghijklmnopqrstu"],
+    }
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id string, text string")
+    rows = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert {k: r.kept for k, r in rows.items()} == {"chinese": True, "japanese": True, "thai": True, "tokens": False}
+
+
 def test_markov_model_scores_are_probabilities(docs, empty):
     seen = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     counts = markov_model.count_words(seen)
