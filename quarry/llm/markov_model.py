@@ -4,9 +4,9 @@ Hidden states emit symbols: the most frequent words are symbols of their own, al
 one per word beginning. A word's probability is its symbol's times its share of that symbol's
 words, so every text has an exact likelihood, unknown words included.
 
-Training counts all words, finds starting states on a small sample, and then runs a
-Baum-Welch round over every training text: each task returns expected counts per symbol and state,
-which are summed per symbol. Scoring is the scaled forward recursion. It advances many texts side
+Training counts all words, tells the states apart on a few different texts, and then runs
+Baum-Welch rounds over every training text until their likelihood stops rising. In a round each task
+returns expected counts per symbol and state, which are summed per symbol. Scoring is the scaled forward recursion. It advances many texts side
 by side, one word each per step.
 
 Word counts grow with the corpus, so only the most frequent words are sent to every task; the
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import cut, saved, text_bytes
+from quarry.llm.arrow import binary_column, cut, saved, text_bytes
 from quarry.llm.hashing import words
 from quarry.session import ship_package
 
@@ -32,8 +32,10 @@ STATES = 8
 SYMBOLS, SHARED = 8192, 2048
 #: Most words whose counts are sent to every task.
 FREQUENT = 1 << 19
-#: Training texts that the starting states are found on, and words that a task advances together.
+#: Different training texts that first tell the states apart, and words that a task advances together.
 STARTING_ROWS, TOGETHER = 1500, 2_000_000
+#: Training ends when a round raises the log10 likelihood by less than this per word.
+LEAST_RISE = 1e-4
 #: Added to every count, also that of one unseen word.
 SMOOTHING = 0.1
 END = np.uint64(1)
@@ -116,33 +118,35 @@ def forward(model: Model, symbol: np.ndarray, bounds: np.ndarray, expected: list
     first, left = bounds[:-1][order], sizes[order]
     steps = int(left[0]) if len(left) else 0
     live = np.searchsorted(-left, -np.arange(steps), side="left")  # texts longer than the step
+    begin = np.concatenate(([0], np.cumsum(live)))  # what a step looks at lies together
     log, state = np.zeros(len(order)), None
-    seen = np.empty((len(symbol), STATES), np.float32) if expected is not None else None
-    scale = np.empty(len(symbol)) if expected is not None else None
+    if expected is not None:
+        seen, scale = np.empty((len(symbol), STATES), np.float32), np.empty((len(symbol), 1))
+        turned = np.empty(len(symbol), np.int64)
     for step in range(steps):
         n = live[step]
-        here = first[:n] + step
-        state = (state[:n] @ model.move if step else model.start) * model.emit[symbol[here]]
-        total = state.sum(1)
-        state /= total[:, None]
-        log[:n] += np.log10(total)
-        if seen is not None:
-            seen[here], scale[here] = state, total
+        here = symbol[first[:n] + step]
+        state = (state[:n] @ model.move if step else model.start) * model.emit.take(here, axis=0)
+        total = state @ np.ones((STATES, 1))
+        state /= total
+        log[:n] += np.log10(total[:, 0])
+        if expected is not None:
+            now = slice(begin[step], begin[step + 1])
+            seen[now], scale[now], turned[now] = state, total, here
     if expected is not None:
         after = np.ones((len(order), STATES))
         for step in range(steps - 1, -1, -1):
-            n = live[step]
-            here = first[:n] + step
-            now = seen[here] * after[:n]
+            n, now = live[step], slice(begin[step], begin[step + 1])
+            here = seen[now] * after[:n]
             if step:
-                into = model.emit[symbol[here]] * after[:n] / scale[here][:, None]
-                expected[1] += (seen[here - 1].T @ into) * model.move
+                into = model.emit.take(turned[now], axis=0) * after[:n] / scale[now]
+                expected[1] += (seen[begin[step - 1] : begin[step - 1] + n].T @ into) * model.move
                 after[:n] = into @ model.move.T
             else:
-                expected[0] += now.sum(0)
-            seen[here] = now
+                expected[0] += here.sum(0)
+            seen[now] = here
         for s in range(STATES):
-            expected[2][:, s] += np.bincount(symbol, seen[:, s], len(model.emit))
+            expected[2][:, s] += np.bincount(turned, seen[:, s], len(model.emit))
     out = np.empty(len(order))
     out[order] = log
     return out
@@ -184,30 +188,88 @@ def _together(batches, columns: list[str]):
         yield joined()
 
 
-def _started(texts: DataFrame, model: Model) -> Model:
-    """States found by Baum-Welch rounds on a small sample, each text starting in a state of its own."""
-    sample = texts.select("text", F.xxhash64("text").alias("turn")).orderBy("turn").limit(STARTING_ROWS)
-    column = sample.select("text").toArrow()["text"].combine_chunks()
-    if not len(column):
-        return model
-    key, group, bounds = tokens(column.slice(0))
-    symbol, _, _ = symbols(model, key, group)
+def _encoded(texts: DataFrame, model: Model) -> DataFrame:
+    """(turn, symbols) of every text: its fingerprint, and its symbols as 16-bit numbers."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)  # FREQUENT and SYMBOLS bound its size
+
+    def run(batches):
+        for table, key, group, bounds in _together(batches, ["turn"]):
+            symbol, _, _ = symbols(shared.value, key, group)
+            column = binary_column(symbol.astype("<u2").view(np.uint8), 2 * bounds)
+            yield from pa.Table.from_arrays([table["turn"], column], ["turn", "symbols"]).to_batches(max_chunksize=5000)
+
+    return texts.select("text", F.xxhash64("text").alias("turn")).mapInArrow(run, "turn long, symbols binary")
+
+
+def _sequences(batches):
+    """Join the symbols of many texts: (symbols, bounds)."""
+    held, size = [], 0
+
+    def joined():
+        data, bounds = zip(*held)
+        ends = np.cumsum(np.concatenate([[0], *map(np.diff, bounds)]))
+        return np.concatenate(data).view("<u2").astype(np.int64), ends // 2
+
+    for batch in batches:
+        for part in cut(batch, "symbols", 2 * TOGETHER) if batch.num_rows else []:
+            column = part["symbols"].cast(pa.large_binary())
+            _, offsets, data = column.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
+            if held and size + bounds[-1] - bounds[0] > 2 * TOGETHER:
+                yield joined()
+                held, size = [], 0
+            held.append((np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds))
+            size += bounds[-1] - bounds[0]
+    if held:
+        yield joined()
+
+
+def _started(encoded: DataFrame, model: Model) -> Model:
+    """States that differ, because each of a few different texts counts for one of them."""
+    last = encoded.select("turn").distinct().orderBy("turn").limit(STARTING_ROWS).agg(F.max("turn")).head()[0]
+    sample = encoded.where(F.col("turn") <= F.lit(last)).dropDuplicates(["turn"]).orderBy("turn").toArrow()
     rng = np.random.default_rng(17)
     expected = _nothing(model)
-    owner = np.repeat(rng.integers(0, STATES, len(column)), np.diff(bounds))
-    np.add.at(expected[2], (symbol, owner), 1)
-    expected[1] += np.eye(STATES) * len(symbol) / STATES
-    model = improved(model, expected)
-    for _ in range(12):
-        expected = _nothing(model)
-        forward(model, symbol, bounds, expected)
-        model = improved(model, expected)
-    return model
+    for symbol, bounds in _sequences(sample.to_batches()):
+        owner = np.repeat(rng.integers(0, STATES, len(bounds) - 1), np.diff(bounds))
+        np.add.at(expected[2], (symbol, owner), 1)
+        expected[1] += np.eye(STATES) * len(symbol) / STATES
+    return improved(model, expected)
+
+
+def _round(encoded: DataFrame, model: Model) -> tuple[list[np.ndarray], float]:
+    """Baum-Welch counts of all texts, and their log10 likelihood."""
+    none = model.keys[:0]
+    shared = encoded.sparkSession.sparkContext.broadcast(model._replace(keys=none, counts=none, symbol=none))
+    columns = [f"s{s}" for s in range(STATES)]
+
+    def run(batches):
+        now, log = shared.value, 0.0
+        expected = _nothing(now)
+        for symbol, bounds in _sequences(batches):
+            log += forward(now, symbol, bounds, expected).sum()
+        start, move, emit = expected
+        used = np.flatnonzero(emit.sum(1))
+        rows = np.vstack((emit[used], start, move, np.full(STATES, log)))
+        number = np.concatenate((used, -1 - np.arange(STATES + 2)))
+        yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), *map(pa.array, rows.T.copy())], ["symbol", *columns])
+
+    sums = (
+        encoded.select("symbols")
+        .mapInArrow(run, "symbol int, " + ", ".join(f"{c} double" for c in columns))
+        .groupBy("symbol")
+        .agg(*(F.sum(c).alias(c) for c in columns))
+        .toPandas()
+    )
+    shared.unpersist()
+    all_rows = np.zeros((len(model.emit) + STATES + 2, STATES))  # those with negative numbers come last
+    all_rows[sums["symbol"].to_numpy()] = sums[columns].to_numpy()
+    start, move, log = all_rows[-1], all_rows[-2 : -2 - STATES : -1], all_rows[-2 - STATES, 0]
+    return [start, move, all_rows[: len(model.emit)]], float(log)
 
 
 def train(texts: DataFrame, counts: DataFrame) -> Model:
     """Fit on every row of ``texts`` (column ``text``, not null), given its ``count_words``."""
-    spark = texts.sparkSession
     levels = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
     least, total = 10_001, 0
     for row in levels:
@@ -229,37 +291,17 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     mass = np.maximum(mass, SMOOTHING)
     even = np.full(STATES, 1 / STATES)
     prior = np.repeat((mass / mass.sum())[:, None], STATES, axis=1)
-    model = _started(texts, Model(keys, number, symbol, mass, even, np.tile(even, (STATES, 1)), prior))
-
-    shared = spark.sparkContext.broadcast(model)  # FREQUENT and SYMBOLS bound its size
-
-    def run(batches):
-        now = shared.value
-        expected = _nothing(now)
-        for _, key, group, bounds in _together(batches, ["text"]):
-            forward(now, symbols(now, key, group)[0], bounds, expected)
-        used = np.flatnonzero(expected[2].sum(1))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate((used, [-1], -2 - np.arange(STATES))), pa.int32()),
-                *(pa.array(np.concatenate((expected[2][used, s], expected[0][s : s + 1], expected[1][:, s]))) for s in range(STATES)),
-            ],
-            ["symbol", *(f"s{s}" for s in range(STATES))],
-        )
-
-    columns = [f"s{s}" for s in range(STATES)]
-    sums = (
-        texts.select("text")
-        .mapInArrow(run, "symbol int, " + ", ".join(f"{c} double" for c in columns))
-        .groupBy("symbol")
-        .agg(*(F.sum(c).alias(c) for c in columns))
-        .toPandas()
-    )
-    expected = _nothing(model)
-    for row in sums.itertuples(index=False):
-        target = expected[2][row[0]] if row[0] >= 0 else expected[0] if row[0] == -1 else expected[1][-2 - row[0]]
-        target += np.array(row[1:])
-    return improved(model, expected)
+    model = Model(keys, number, symbol, mass, even, np.tile(even, (STATES, 1)), prior)
+    encoded = saved(_encoded(texts, model), "text-symbols")
+    if encoded.isEmpty():
+        return model
+    model, before = _started(encoded, model), -np.inf
+    while True:
+        expected, log = _round(encoded, model)
+        model = improved(model, expected)
+        if not log - before >= LEAST_RISE * expected[2].sum():
+            return model
+        before = log
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

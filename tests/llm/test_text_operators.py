@@ -174,6 +174,19 @@ def test_markov_model_scores_are_probabilities(docs, empty):
     assert markov_model.score(empty, model, counts).count() == 0
 
 
+def test_markov_states_are_learnt_from_all_texts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"{'ab'[i % 2]}{x}" for x in rng.integers(0, 20, 40)) for i in range(300)]
+    seen = spark.createDataFrame([(t,) for t in texts], "text string")
+    first = seen.orderBy(F.xxhash64("text")).head().text
+    seen = seen.union(spark.createDataFrame([(first,)] * 30, "text string"))
+    monkeypatch.setattr(markov_model, "STARTING_ROWS", 20)  # fewer than the copies of one text
+    counts = markov_model.count_words(seen)
+    scored = markov_model.score(seen.withColumn("doc_id", F.lit(1)), markov_model.train(seen, counts), counts)
+    gain = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).head()[0]
+    assert gain > 0.25  # a text uses one half of the words; knowing which is worth log10(2)
+
+
 def test_held_out_rows_follow_the_crc_of_the_id(docs):
     for r in docs.select("doc_id", toxicity.held_out().alias("a"), markov_model.held_out().alias("b")).collect():
         crc = zlib.crc32(str(r.doc_id).encode())
