@@ -127,6 +127,15 @@ def test_stand_in_network_weights_follow_their_rule():
     assert np.all(p[5] == 0.01)
 
 
+def test_svm_fit_that_ends_far_from_the_optimum_is_an_error(spark):
+    from quarry.operators.svm import fit_hinge_svm
+
+    rows = [([i / 10, (i * 7 % 10) / 10], int(i * 3 % 10 > 4)) for i in range(10)]
+    data = spark.createDataFrame(rows, "scaled array<double>, label int")
+    with pytest.raises(RuntimeError, match="gap"):
+        fit_hinge_svm(data, temperatures=(1.0,), max_newton=1)
+
+
 def test_svm_objective_is_near_a_dual_coordinate_descent_optimum(spark, sf001):
     from quarry.operators.svm import fit_hinge_svm
 
