@@ -384,8 +384,10 @@ def network_spans(model: Tagger, texts: list[str]) -> list[list[tuple[str, int,
             while last < WINDOW and inside[row, last] and not begins[row, last]:
                 last += 1
             kind = model.kinds[(int(tags[row, first]) - 1) // 2]
-            start = starts[at + row]
-            found[owners[at + row]].append((kind, start + int(first), start + int(last), float(gain[row, first:last].sum())))
+            owner, start = owners[at + row], starts[at + row]
+            last = min(last, len(texts[owner]) - start)  # places outside the text may go on with a span
+            if first < last:
+                found[owner].append((kind, start + int(first), start + int(last), float(gain[row, first:last].sum())))
     return found
 
 

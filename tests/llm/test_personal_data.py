@@ -90,6 +90,8 @@ def test_the_network_finds_forms_that_the_rules_miss(spark):
     right = sum(rows[i].spans.split(":")[1:] == [str(a), str(b)] for i, (_, a, b) in enumerate(held))
     assert right >= 180, right
     assert sum(rows[i].spans != "" for i in range(200, 402)) <= 2
+    for text in ("call (212) 555-0199", "+1 (212) 555-0199", "at 5", "5"):  # up to the end of the text
+        assert all(0 <= a < b <= len(text) for _, a, b, _ in pd_.network_spans(model, [text])[0])
     assert rows[402].spans == rows[402].rule_spans == "phone:3001:3018" and rows[402].n_phone == 1
 
 
