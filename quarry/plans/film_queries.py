@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.reach import steps_from
 from quarry.plans.films import FilmTables
+from quarry.session import stored
 
 
 def actors_in_period(t: FilmTables, lo: int = 1850, hi: int = 1950, k: int = 10) -> DataFrame:
@@ -158,3 +160,17 @@ def movie_rank_summary(t: FilmTables) -> DataFrame:
         F.count("*").alias("films"),
         F.count("rank").alias("rated"),
     )
+
+
+def actor_distance(t: FilmTables, start: int) -> DataFrame:
+    """Every actor with the fewest shared films that lead to them from the actor ``start``; NULL if none do.
+
+    The search goes from people to films and back, so a film of n people costs n rows, not n * n.
+    """
+    roles = stored(t.actsin.select("pid", "mid").distinct(), "roles")
+    person, film = F.col("pid") * 2, F.col("mid") * 2 + 1  # even and odd: ids of the two kinds may be equal
+    there = roles.select(person.alias("src"), film.alias("dst"))
+    links = stored(there.unionByName(roles.select(film.alias("src"), person.alias("dst"))), "roles-both-ways")
+    steps = steps_from(roles.where(F.col("pid") == start).select(person.alias("id")), links)
+    found = steps.where("id % 2 = 0").select(F.expr("id div 2").alias("pid"), F.expr("steps div 2").cast("int").alias("distance"))
+    return roles.select("pid").distinct().join(found, "pid", "left")

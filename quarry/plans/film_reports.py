@@ -271,6 +271,11 @@ def movie_rank_summary(spark: SparkSession, root: str) -> DataFrame:
     return fq.movie_rank_summary(film_tables(spark, root))
 
 
+def actor_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Every actor with the number of shared films that separate them from person 501."""
+    return fq.actor_distance(film_tables(spark, root), 501)
+
+
 def film_load_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines per table, file and reason, to show which files carry the dirt."""
     return (

@@ -279,3 +279,31 @@ FROM movie WHERE year < 1900""")
 FILM_LOAD_REJECT_SUMMARY_SQL = f"""
 SELECT tbl, file_name, reason, CAST(count(*) AS BIGINT) AS lines
 FROM ({FILM_LOAD_REJECTS_SQL}) GROUP BY tbl, file_name, reason"""
+
+
+# First and last valid line per id; a stored number is compared as such and shown as written.
+_PERSON_FIELDS = ["fname", "lname", "gender"]
+FILM_CORRECTIONS_SQL = with_films(
+    """, p_all AS (SELECT * FROM p_ok), d_all AS (SELECT * FROM d_ok),
+m_all AS (SELECT m.*, c.year_t, c.rank_t FROM m_ok m JOIN m_chk c USING (file_name, line_no))
+"""
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{tbl}' AS tbl, o.id, '{field}' AS field, o.{shown} AS old_value, n.{shown} AS new_value, n.file_name, n.line_no
+FROM {rows} o JOIN (SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1) n USING (id)
+WHERE o.rn = 1 AND o.{field} IS DISTINCT FROM n.{field}"""
+        for tbl, rows, field, shown in [
+            *(("person", "p_all", f, f) for f in _PERSON_FIELDS),
+            *(("director", "d_all", f, f) for f in _PERSON_FIELDS[:2]),
+            ("movie", "m_all", "name", "name"),
+            ("movie", "m_all", "year", "year_t"),
+            ("movie", "m_all", "rank", "rank_t"),
+        ]
+    )
+)
+
+ACTOR_CAREERS_SQL = with_films("""
+, f AS (SELECT DISTINCT a.pid, m.id, m.year, m.rank FROM actsin a JOIN movie m ON m.id = a.mid)
+SELECT p.id, p.fname, p.lname, (SELECT count(*) FROM actsin a WHERE a.pid = p.id) AS roles, count(*) AS films,
+  min(f.year) AS first_year, max(f.year) AS last_year, avg(f.rank) AS mean_rank,
+  first(f.id ORDER BY f.rank DESC, f.id) FILTER (WHERE f.rank IS NOT NULL) AS best_film
+FROM person p JOIN f ON f.pid = p.id GROUP BY p.id, p.fname, p.lname""")

@@ -20,10 +20,10 @@ then line number. Everything here is lazy; the loader in
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +59,11 @@ REJECT_SCHEMA = "tbl STRING, file_name STRING, line_no BIGINT, reason STRING"
 REASONS = ["parse", "range", "length", "orphan", "duplicate"]
 
 
-def checked_lines(table: str, lines: DataFrame) -> DataFrame:
+def checked_lines(table: str, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of one film file with the first failing column rule.
 
-    Columns: file_name, line_no, the table's columns, reason (parse, range,
-    length or NULL).
+    Columns: file_name, line_no, the table's columns, the raw text fields
+    named by ``keep``, reason (parse, range, length or NULL).
     """
     raw = ff.FIELD_READERS[table](lines)
     fits = [in_int32(F.col(c)) for c in ff.ID_FIELDS[table]]
@@ -106,7 +106,7 @@ def checked_lines(table: str, lines: DataFrame) -> DataFrame:
             F.col("did_text").try_cast("bigint").alias("did"),
             F.col("mid_text").try_cast("bigint").alias("mid"),
         ]
-    return raw.select("file_name", "line_no", *cols, reason)
+    return raw.select("file_name", "line_no", *cols, *keep, reason)
 
 
 @dataclass
@@ -133,10 +133,6 @@ class FilmTables:
         """The accepted rows of one table, with only its own columns."""
         return getattr(self, name).select(*COLUMNS[name])
 
-    def unpersist(self) -> None:
-        for df in self.outcomes.values():
-            df.unpersist()
-
 
 def _table_outcome(
     table: str,
@@ -167,54 +163,41 @@ def _table_outcome(
     return accepted, invalid.unionByName(decided.select(*invalid.columns))
 
 
-def build_film_tables(
-    lines: dict[str, DataFrame],
-    stored: dict[str, DataFrame] | None = None,
-    persist: bool = False,
-) -> FilmTables:
-    """Check and key the five film files, parents before children.
+# Cast lines meet their films first: the shuffle for the people that follows frees Spark to split
+# a film with very many lines, which it can't do when a grouping reuses the film join's partitions.
+BRIDGES = {
+    "actsin": [("movie", "mid"), ("person", "pid")],
+    "directs": [("director", "did"), ("movie", "mid")],
+}
+
+
+def table_outcome(
+    table: str,
+    checked: DataFrame,
+    parent_ids: Callable[[str], DataFrame],
+    stored_keys: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, every line with its final reason) of one film table's ``checked_lines``.
 
-    ``lines`` maps table names to line tables. ``stored`` optionally maps
-    table names to rows accepted by earlier loads: their keys count as taken
-    (a new line with such a key is a duplicate) and their parents count as
-    present for the foreign-key check.
+    ``parent_ids`` gives the ids of a parent table; keys in ``stored_keys``
+    count as taken.
+    """
+    parents = [(p, parent_ids(p), col, "id") for p, col in BRIDGES[table]] if table in BRIDGES else None
+    return _table_outcome(table, checked, parents, stored_keys)
+
+
+def build_film_tables(lines: dict[str, DataFrame]) -> FilmTables:
+    """Check and key the five film files, parents before children.
 
-    With ``persist`` each table's outcome is computed once and kept, and the
-    accepted rows are read from it, as a loader that writes both the tables
-    and the rejects wants. Without it the accepted rows come straight from
-    the key aggregate, the cheapest plan for a question over the tables.
+    ``lines`` maps table names to line tables. Accepted rows come straight
+    from the key aggregate, the cheapest plan for a question over the tables.
     """
-    stored = stored or {}
     accepted: dict[str, DataFrame] = {}
     outcomes: dict[str, DataFrame] = {}
-
-    def keys_of(name: str) -> DataFrame | None:
-        s = stored.get(name)
-        return None if s is None else s.select(*KEYS[name])
-
-    def parent_ids(name: str) -> DataFrame:
-        ids = accepted[name].select("id")
-        if name in stored:
-            ids = ids.unionByName(stored[name].select("id"))
-        return ids
-
-    # Cast lines meet their films first: the shuffle for the people that follows frees Spark to split
-    # a film with very many lines, which it can't do when a grouping reuses the film join's partitions.
-    bridges = {
-        "actsin": [("movie", "mid"), ("person", "pid")],
-        "directs": [("director", "did"), ("movie", "mid")],
-    }
     for table in ff.LOAD_ORDER:
-        checked = checked_lines(table, lines[table])
-        parents = None
-        if table in bridges:
-            parents = [(p, parent_ids(p), col, "id") for p, col in bridges[table]]
-        rows, outcome = _table_outcome(table, checked, parents, keys_of(table))
-        if persist:
-            outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
-            rows = outcome.where(F.col("reason").isNull()).drop("reason")
-        accepted[table] = rows
-        outcomes[table] = outcome
+        accepted[table], outcomes[table] = table_outcome(
+            table, checked_lines(table, lines[table]), lambda name: accepted[name].select("id")
+        )
 
     rejects = None
     seen = None
@@ -239,27 +222,16 @@ def load_counts(tables: FilmTables) -> DataFrame:
 
     Accepted plus all rejects equals the lines read.
     """
-    accepted = None
-    for name in ff.LOAD_ORDER:
-        a = getattr(tables, name).select(F.lit(name).alias("tbl"), F.lit("accepted").alias("outcome"))
-        accepted = a if accepted is None else accepted.unionByName(a)
-    outcomes = accepted.unionByName(tables.rejects.select("tbl", F.col("reason").alias("outcome")))
-    return counts_from_outcomes(outcomes, tables.lines.groupBy("tbl").agg(F.count("*").alias("lines")))
+    reason = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    parts = [tables.outcomes[name].select(F.lit(name).alias("tbl"), reason) for name in ff.LOAD_ORDER]
+    return counts_from_outcomes(reduce(DataFrame.unionByName, parts))
 
 
-def counts_from_outcomes(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pivot (tbl, outcome) rows into one count row per table."""
+def counts_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Pivot (tbl, outcome) rows, one per line, into one count row per table."""
     names = ["accepted", *REASONS]
     counts = outcomes.groupBy("tbl").agg(
-        *[F.count(F.when(F.col("outcome") == n, 1)).alias(n) for n in names]
-    )
-    tbls = lines.sparkSession.createDataFrame([(t,) for t in ff.LOAD_ORDER], "tbl string")
-    return (
-        tbls.join(lines, "tbl", "left")
-        .join(counts, "tbl", "left")
-        .select(
-            "tbl",
-            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-            *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names],
-        )
+        F.count("*").alias("lines"), *[F.count(F.when(F.col("outcome") == n, 1)).alias(n) for n in names]
     )
+    tbls = outcomes.sparkSession.createDataFrame([(t,) for t in ff.LOAD_ORDER], "tbl string")
+    return tbls.join(counts, "tbl", "left").na.fill(0, ["lines", *names])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, reach
 from quarry.session import scratch_path
 from quarry.sources.film_files import read_line_table
 from quarry.sources.links import link_scan, links
@@ -119,3 +119,8 @@ def top_ranked_nodes(spark: SparkSession, ranked: DataFrame, links_df: DataFrame
 def pagerank_top_nodes(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest-ranked nodes of the link graph with their in-degree."""
     return top_ranked_nodes(spark, ranks(spark, root), read_links(spark, root))
+
+
+def link_bow_tie(spark: SparkSession, root: str) -> DataFrame:
+    """Every node as part of the link graph's core, leading in, led to, or neither."""
+    return reach.bow_tie(read_links(spark, root))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import features as ft
-from quarry.operators import classify, vectors
+from quarry.operators import classify, growing_logistic, vectors
+from quarry.session import stored
 
 N_MESSAGE_FEATURES = len(ft.MESSAGE_WORDS) + len(ft.MESSAGE_CHARS) + 3
 
@@ -114,3 +115,28 @@ def fit_spam_model(feats: DataFrame, C: float = 1.0) -> SpamModel:
 def score_unlabelled(feats: DataFrame, model: SpamModel) -> DataFrame:
     """(msg_id, probability, prediction) for every message without a label."""
     return model.score(feats.where(F.col("label").isNull())).select("msg_id", "probability", "prediction")
+
+
+def filter_backtest(msgs: DataFrame) -> DataFrame:
+    """Per UTC month of labelled messages: how a spam model trained on all earlier months judges that month.
+
+    caught, false_alarms and log_loss are NULL when the earlier messages don't hold both labels.
+    """
+    spark = msgs.sparkSession
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    period = (F.year(day) * 12 + F.month(day) - 1).alias("period")
+    rows = msgs.where("label is not null").select(period, ft.message_vector(F.col("body")).alias("features"), "label")
+    rows = stored(rows, "labelled-messages")
+    models = growing_logistic.fit_past_models(rows)
+    past = spark.createDataFrame([(m.period, m.trained) for m in models], "period int, trained bigint")
+    tested = rows.groupBy("period").agg(F.count("*").alias("tested"), F.sum("label").cast("bigint").alias("spam"))
+    margin = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    judged = growing_logistic.score_periods(rows, models).groupBy("period").agg(
+        F.count_if((F.col("margin") > 0) & (F.col("label") == 1)).alias("caught"),
+        F.count_if((F.col("margin") > 0) & (F.col("label") == 0)).alias("false_alarms"),
+        # ln(1 + exp(m)) without overflow
+        F.avg(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))).alias("log_loss"),
+    )
+    month = F.make_date(F.expr("period div 12").cast("int"), F.col("period") % 12 + 1, F.lit(1)).alias("month")
+    found = tested.join(past, "period").join(judged, "period", "left")
+    return found.select(month, "trained", "tested", "spam", "caught", "false_alarms", "log_loss")

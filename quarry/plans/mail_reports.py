@@ -38,3 +38,8 @@ def message_spam_classifier(spark: SparkSession, root: str, model_dir: str | Non
     model = M.fit_spam_model(feats)
     model.save(spark, model_dir or scratch_path(spark, "spam-model"))
     return M.score_unlabelled(feats, model)
+
+
+def spam_filter_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, how a spam filter trained on earlier mail would have judged the new mail."""
+    return M.filter_backtest(_messages(spark, root))

@@ -20,6 +20,7 @@ from quarry.functions.text import (
     strip,
     to_bigint,
 )
+from quarry.sources.text_files import read_line_table
 
 # The five film tables: name, their line table and the expected field count.
 LINE_TABLES = {
@@ -34,11 +35,6 @@ MIN_FIELDS = {"person": 4, "movie": 4, "director": 3, "actsin": 3, "directs": 2}
 LOAD_ORDER = ["person", "movie", "director", "actsin", "directs"]
 
 
-def read_line_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A raw line table stored as parquet under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-
-
 def read_film_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five line tables, keyed by film table name."""
     return {name: read_line_table(spark, root, t) for name, t in LINE_TABLES.items()}

@@ -6,6 +6,9 @@ from conftest import line_table
 from pyspark.sql import functions as F
 
 from quarry.functions.text import legacy_rejoin
+from quarry.plans.film_careers import careers
+from quarry.plans.film_corrections import apply_corrections
+from quarry.plans.film_queries import actor_distance
 from quarry.plans.film_store import FilmStore
 from quarry.plans.films import build_film_tables, load_counts
 from quarry.sources import film_files as ff
@@ -144,3 +147,45 @@ def test_new_late_and_unnumbered_files_load_once(spark, tmp_path):
     assert load_batches(seen, store) == []
     store.load(seen, "all")
     assert sorted(r.id for r in store.table("person").collect()) == [1, 2, 3]
+
+
+def test_corrections_change_stored_tables_once(spark, tmp_path):
+    lines = tables(
+        spark,
+        person=["1,Ann,Lee,F", "2,Bo,Li,M", "1,Anna,Lee,", "x,No,No,M", "1,Eve,Lee,F", "2,Bo,Li,M"],
+        movie=["7,Film,1999,7.0", "7,Film,1999,7.00", "8,Other,2000,", "8,Other,2001,5"],
+        director=["5,D,E"],
+        cast=["1,7,x"],
+    )
+    store = FilmStore(spark, str(tmp_path / "corrected"))
+    store.load(lines, "all")
+    found = {tuple(r) for r in apply_corrections(store, lines).collect()}
+    assert found == {
+        ("person", 1, "fname", "Ann", "Eve", "people-00000.txt", 6),
+        ("movie", 8, "year", "2000", "2001", "movies-00000.txt", 5),
+        ("movie", 8, "rank", "", "5", "movies-00000.txt", 5),
+    }
+    assert sorted(r.fname for r in store.table("person").collect()) == ["Bo", "Eve"]
+    assert {(r.id, r.year, r.rank) for r in store.table("movie").collect()} == {(7, 1999, 7.0), (8, 2001, 5.0)}
+    assert apply_corrections(store, lines).count() == 0
+    later = tables(spark, person=["3,Cy,Wu,M", "1,Again,Lee,F"], cast=["3,7,y"], suffix="00001")
+    store.load(later, "later")  # goes on from the corrected tables
+    assert sorted(r.fname for r in store.table("person").collect()) == ["Bo", "Cy", "Eve"]
+    assert store.table("actsin").count() == 2
+    assert {r.best_film for r in careers(store).collect()} == {7}
+
+
+def test_distance_over_shared_films(spark):
+    cast = [(1, 7), (1, 7), (2, 7), (2, 8), (3, 8), (4, 9), (5, 9), *((100 + i, 8) for i in range(300))]
+    people = sorted({p for p, _ in cast})
+    t = build_film_tables(
+        tables(
+            spark,
+            person=[f"{p},A,B,F" for p in people],
+            movie=[f"{m},F,1999," for m in (7, 8, 9)],
+            cast=[f"{p},{m},role {i}" for i, (p, m) in enumerate(cast)],
+        )
+    )
+    found = {r.pid: r.distance for r in actor_distance(t, 1).collect()}
+    assert found == {p: 0 if p == 1 else 1 if p == 2 else None if p in (4, 5) else 2 for p in people}
+    assert {r.distance for r in actor_distance(t, 999).collect()} == {None}

@@ -6,6 +6,7 @@ import glob
 
 import pytest
 
+from quarry.plans import listing_history as H
 from quarry.plans import listings as L
 from quarry.sources.pages import extract_records
 
@@ -122,3 +123,24 @@ def test_indexed_csv_has_an_unnamed_index_column(spark, tmp_path):
     L.write_indexed_csv(df, str(tmp_path / "out"))
     [f] = glob.glob(str(tmp_path / "out" / "*.csv"))
     assert open(f).read().splitlines() == [",title,author", '3,"A, B", x']
+
+
+def test_book_histories_merge_in_any_order(spark):
+    def stored(page_id, url, at, *titles):
+        return (page_id, url, at, 200, page(*(record(title=t, author=a) for t, a in titles)))
+
+    shop, day = "https://www.shop.example/bestsellers", "2025-03-0{} 23:30:00+00:00"
+    first = [stored(1, shop, day.format(1), ("X", "A"), ("Y", None)), stored(2, f"{shop}?page=2", day.format(1), ("X", "A"), ("X", "B"))]
+    later = [stored(3, f"{shop}?page=2", day.format(5), ("Y", None), ("X", "A")), stored(4, shop, day.format(3), ("", "A"), ("X", "A"))]
+    late = [stored(9, *first[0][1:3], ("X", "A"), ("Y", None))]  # stored twice
+
+    def history(rows):
+        frame = spark.createDataFrame(rows, "page_id long, url string, at string, status int, html string")
+        return H.book_history(frame.withColumn("fetched_at", frame.at.cast("timestamp")).drop("at"))
+
+    def report(df):
+        return {(r.title, r.author): tuple(r)[3:] for r in df.collect()}
+
+    whole = report(H.history_report(history(first + later)))
+    assert report(H.history_report(H.merged_histories(history(later), history(late), history(first)))) == whole
+    assert whole["X", "A"][2:] == (3, 1, 0, 2, 1) and whole["Y", None][2:] == (2, 1, 1, 2, 0) and len(whole) == 3

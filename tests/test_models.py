@@ -7,7 +7,8 @@ import os
 import numpy as np
 import pytest
 
-from quarry.operators import classify, vectors
+from quarry.operators import classify, growing_logistic, vectors
+from quarry.plans import mail
 from quarry.plans import spam as S
 
 
@@ -164,3 +165,44 @@ def test_svm_objective_is_near_a_dual_coordinate_descent_optimum(spark, sf001):
             alpha[i] = new
     best = min(objective(wa[:-1], wa[-1]), objective(np.array(w), b))
     assert objective(np.array(w), b) <= 1.01 * best
+
+
+def test_models_of_the_past_equal_separate_fits(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(600, 4)) * [1, 5, 0, 2]
+    label = (x[:, 0] + rng.normal(size=600) > 0).astype(int)
+    period = np.repeat([3, 4, 7, 9], 150)
+    label[period == 3] = 1  # the second period's past holds one label only
+    rows = spark.createDataFrame([(int(p), v.tolist(), int(y)) for p, v, y in zip(period, x, label)], "period int, features array<double>, label int")
+    models = growing_logistic.fit_past_models(rows)
+    assert [(m.period, m.trained, m.weights is None) for m in models] == [(3, 0, True), (4, 150, True), (7, 300, False), (9, 450, False)]
+    for m in models[2:]:
+        past = rows.where(f"period < {m.period}")
+        w, b = classify.logistic_fit(vectors.minmax_scale(past, vectors.feature_ranges(past, 4)))
+        assert np.allclose(m.weights, [*w, b], atol=2e-3)
+    scored = growing_logistic.score_periods(rows, models).collect()
+    assert sorted({r.period for r in scored}) == [7, 9] and len(scored) == 300
+    assert growing_logistic.fit_past_models(rows.limit(0)) == []
+
+
+def test_backtest_judges_each_month_by_earlier_mail(spark):
+    # made-up mail; the last message arrives late in storage and is delivered twice
+    days = [("2025-01-31 23:59:59", 0), ("2025-01-05 00:00:00", 1), ("2025-02-01 00:00:00", 1), ("2025-03-02 00:00:00", 0), ("2025-02-03 00:00:00", 0)]
+    rows = [(i, f"{d}+00:00", "free money!!" if y else "the meeting", y) for i, (d, y) in enumerate(days)]
+    rows += [rows[-1], (9, "2025-02-09 00:00:00+00:00", "free", None)]
+    sent = spark.createDataFrame(rows, "msg_id long, at string, body string, is_spam int")
+    found = mail.filter_backtest(mail.messages(sent.withColumn("received_at", sent.at.cast("timestamp")))).collect()
+    found = {str(r.month): tuple(r)[1:] for r in found}
+    assert found["2025-01-01"] == (0, 2, 1, None, None, None)
+    assert found["2025-02-01"][:5] == (2, 2, 1, 1, 0) and found["2025-03-01"][:5] == (4, 1, 0, 0, 0)
+    assert 0 < found["2025-03-01"][5] < 1
+
+
+def test_feature_report_names_and_means(spark):
+    rows = [([float(i)] * 57, i % 2) for i in range(6)]
+    df = spark.createDataFrame(rows, "features array<double>, label int")
+    coefs = classify.coefficient_table(spark, list(range(57)), 5.0)
+    found = sorted(S.feature_report(df, coefs).collect())
+    assert len(set(S.FEATURE_NAMES)) == len(found) == 57
+    assert tuple(found[48]) == (48, "char_freq_;", 48.0, 3.0, 2.0) and found[0].name == "word_freq_make"
+    assert S.feature_report(df.where("label = 0"), coefs).first().spam_mean is None

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from quarry.sources.text_files import text_lines
+from quarry.plans import link_graph, spam
+from quarry.plans.films import film_tables
+from quarry.sources.text_files import text_files_load, text_lines
 
 
 def test_lines_are_numbered_across_blocks(spark, tmp_path):
@@ -23,3 +25,27 @@ def test_other_encodings_keep_their_bytes(spark, tmp_path):
     (tmp_path / "cast.txt").write_bytes("1,2,Zoé\n".encode("latin-1"))
     [row] = text_lines(spark, str(tmp_path), binary=True).collect()
     assert bytes(row.line).decode("latin-1") == "1,2,Zoé"
+
+
+def test_jobs_read_folders_of_text_files(spark, tmp_path):
+    files = {
+        "person_lines/a/people.txt": b"id,fname,lname,gender\n1,Ann,Lee,F\n",
+        "person_lines/b/people.txt": b"id,fname,lname,gender\n2,Bo,Li,M\r\n\n",  # an equal name in another folder
+        "movie_lines/100% +x.txt": b"id,name,year,rank\n7,Film,1999,5",
+        "director_lines/d.txt": b"id,fname,lname\n",
+        "cast_lines/c.txt": "pid,mid,role\n1,7,Zo\u00e9\n2,7,\n".encode("latin-1"),
+        "direction_lines/r.txt": b"did,mid\n",
+        "link_lines/l.txt": b"1 2\n2 3\n",
+        "spam_rows/s.txt": (",".join(["0"] * 57) + ",1\n").encode(),
+    }
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    rows = {(r.tbl, r.file_name, r.line_no): r.line for r in text_files_load(spark, str(tmp_path)).collect()}
+    assert rows[("person_lines", "b/people.txt", 2)] == "2,Bo,Li,M\r" and rows[("person_lines", "b/people.txt", 3)] == ""
+    assert rows[("movie_lines", "100% +x.txt", 2)] == "7,Film,1999,5" and rows[("cast_lines", "c.txt", 2)] == "1,7,Zo\u00e9"
+    assert len(rows) == sum(data.count(b"\n") + (not data.endswith(b"\n")) for data in files.values())
+    t = film_tables(spark, str(tmp_path))
+    assert {r.id for r in t.person.collect()} == {1, 2} and {r.role for r in t.actsin.collect()} == {"Zo\u00e9", " "}
+    assert link_graph.read_links(spark, str(tmp_path)).count() == 2
+    assert spam.rows(spark, str(tmp_path)).first().label == 1
