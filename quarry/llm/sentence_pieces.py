@@ -96,7 +96,7 @@ class PieceCoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids, without begin and end ids."""
         split = [t.split(" ") for t in texts]
-        plain = [bool(t) and "" not in parts for t, parts in zip(texts, split)]
+        plain = [bool(t) and "" not in parts and SPACE not in t for t, parts in zip(texts, split)]
         met = set().union(*(parts for parts, ok in zip(split, plain) if ok))
         new = list(met.difference(self.words))
         if len(self.words) + len(new) > WORDS_KEPT:
