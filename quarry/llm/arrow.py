@@ -20,19 +20,20 @@ def map_batches(
     make: Callable[[], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]],
     schema: str,
     sized_by: str | None = None,
+    step: int = STEP_BYTES,
 ) -> DataFrame:
     """Apply a function to the Arrow batches of ``df``.
 
     ``make`` is called once per task and returns the function. With
     ``sized_by`` (a string or binary column) batches are first cut so that
-    this column holds about ``STEP_BYTES`` in each.
+    this column holds about ``step`` bytes in each.
     """
     ship_package(df.sparkSession)
 
     def run(batches):
         apply = make()
         for batch in batches:
-            for part in cut(batch, sized_by) if sized_by else [batch]:
+            for part in cut(batch, sized_by, step) if sized_by else [batch]:
                 if part.num_rows:
                     yield from apply(part)
 

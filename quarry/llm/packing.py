@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import binary_column, map_batches, saved
-from quarry.llm.byte_bpe import byte_bpe, encode_batch
+from quarry.llm.byte_bpe import STEP_BYTES, byte_bpe
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
@@ -128,7 +128,7 @@ def token_pieces(
         coder = byte_bpe(tokenizer_file)
 
         def apply(batch):
-            ids, bounds = encode_batch(coder, batch["text"].to_pylist(), end_id)
+            ids, bounds = coder.encode(batch["text"], end_id)
             size = np.diff(bounds)
             parts = -(-size // capacity)
             row = np.repeat(np.arange(len(size)), parts)
@@ -151,7 +151,7 @@ def token_pieces(
 
     kind = source.schema["key"].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids binary"
-    return map_batches(source, make, schema, sized_by="text").withColumnRenamed("key", key)
+    return map_batches(source, make, schema, sized_by="text", step=STEP_BYTES).withColumnRenamed("key", key)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import binary_column, cut, map_batches, saved
-from quarry.llm.byte_bpe import byte_bpe, encode_batch
+from quarry.llm.byte_bpe import STEP_BYTES, byte_bpe
 from quarry.session import scratch_path, ship_package
 
 #: Tokens from one bit-offset mark to the next.
@@ -115,7 +115,7 @@ def write_token_files(
         coder = byte_bpe(tokenizer_file)
 
         def apply(batch):
-            ids, bounds = encode_batch(coder, batch["text"].to_pylist(), end_id)
+            ids, bounds = coder.encode(batch["text"], end_id)
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], binary_column(ids, bounds * ids.itemsize), pa.array([ids.itemsize] * len(batch["key"]), pa.int32())],
                 ["key", "ids", "width"],
@@ -123,7 +123,7 @@ def write_token_files(
 
         return apply
 
-    ids = saved(map_batches(source, encode, f"key {kind}, ids binary, width int", sized_by="text"), "token-ids")
+    ids = saved(map_batches(source, encode, f"key {kind}, ids binary, width int", sized_by="text", step=STEP_BYTES), "token-ids")
     _code_table(ids).coalesce(1).write.parquet(f"{folder}/codes")
     tokens, lengths = _codes(spark, folder)
     lengths_of = np.zeros(int(tokens.max(initial=0)) + 1, np.int64)

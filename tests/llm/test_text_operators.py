@@ -13,7 +13,7 @@ from quarry.llm import jaccard_join, longest_match, markov_model, packing, quali
 # made up for the tests: white space runs, symbols, repeats, other scripts, a very long word
 TEXTS = [
     None, "", " ", "a", "  two  spaces \n\n here ", "don't stop 12a ²x <|endoftext|> é ü", "tab\tand\r\nbreak\x0b\x1c x",
-    "one two three four five six seven eight nine ten " * 6, "x" * 5000, "日本語 текст 😀 word", "the same text", "the same text",
+    "one two three four five six seven eight nine ten " * 6, "x" * 5000, "日本語 текст 😀 word", "▁ ▁", "a▁b ▁▁ c", "<|endoftext|>", "x  <|endoftext|> y", "the same text", "the same text",
     " ".join(f"w{i}" for i in range(4000)),
 ]
 SCHEMA = "doc_id long, text string, score string, offset int"
@@ -38,7 +38,6 @@ def bpe():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(BPE)
-    library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -145,7 +144,7 @@ def test_quality_measures_and_filter(docs, empty):
         windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
         repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)} if len(words) < 100 else set()
         assert (r.n_words, r.n_repeat_words) == (len(words), len(repeated))
-    assert [r.doc_id for r in quality_rules.judged(docs).where("kept").collect()] == [12]
+    assert [r.doc_id for r in quality_rules.judged(docs).where("kept").collect()] == [16]
     assert quality_rules.judged(empty).count() == 0
 
 
