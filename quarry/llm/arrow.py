@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,29 @@ def map_groups(
     )
 
 
+def total(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], size: int, dtype: type) -> np.ndarray:
+    """The sum of ``term`` over all batches. Tasks add up their own; two more steps add the tasks' sums."""
+    ship_package(df.sparkSession)
+
+    def added(term):
+        def run(batches):
+            whole = np.zeros(size, dtype)
+            for batch in batches:
+                if batch.num_rows:
+                    whole += term(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([whole.tobytes()], pa.binary())], ["part"])
+
+        return run
+
+    def again(batch):
+        return sum(np.frombuffer(part.as_py(), dtype) for part in batch["part"])
+
+    parts = df.mapInArrow(added(term), "part binary")
+    for tasks in (max(1, isqrt(df.rdd.getNumPartitions())), 1):
+        parts = parts.repartition(tasks).mapInArrow(added(again), "part binary")
+    return np.frombuffer(parts.first()["part"], dtype)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column joined, and the n + 1 bounds of its texts. Null: empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -10,9 +10,9 @@ Which documents end up together is asked for, not each pair: sets already joined
 need no further comparison. A large block is dealt into parts that are joined on
 their own; after that only sets outside the block's main group are compared with all parts.
 
-How the prefix filter sees rare n-grams without counting all: a set keeps the first few by
-fingerprint (``_sizes``), more than the ``n - ceil(t n) + 1`` that a link needs one of. Two
-linked sets share several of these, so each may leave out that many of its most frequent ones.
+Rare n-grams come first in one order that all sets share. It rests on rough counts: all documents'
+n-grams are counted in a table of fixed size, which every task gets. Any shared order keeps the join
+exact; this one keeps passages that many documents share from bringing them together.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import map_batches, map_groups, saved, text_bytes
+from quarry.llm.arrow import cut, map_batches, map_groups, saved, text_bytes, total
 from quarry.llm.hashing import mix, shingles, words
 
 #: Sets that one task joins together.
 PART_SETS = 2000
+#: Counters for all n-grams together.
+COUNTERS = 1 << 20
 #: Bits of the filter that tells which documents' sets are needed again.
 FILTER_BITS = 1 << 23
 
@@ -40,41 +42,55 @@ class Likeness(NamedTuple):
     percent: int
 
 
-def _sizes(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For sets of ``n``: how many n-grams to look at, and how many frequent ones of these to leave out."""
-    least = -(-n * percent // 100)  # of a linked set, and of its overlap
-    return n - least + 1 + n // 10, least // 10
+def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
+    """Of sets of ``n``: how many of the first n-grams a link needs one of."""
+    first = n + (-n * percent // 100) + 1
+    first[n * 100 < percent * (n + 1)] = 0  # too small for a link to a different set
+    return first
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram fingerprints of all texts, their bounds, and a fingerprint of each whole set."""
     data, bounds = text_bytes(column)
     key, ends = shingles(words(data, bounds), len(column), width)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(key + np.uint64(7)))))
-    return key, ends, mix(total[ends[1:]] - total[ends[:-1]] + np.diff(ends).astype(np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(key + np.uint64(7)))))
+    return key, ends, mix(sums[ends[1:]] - sums[ends[:-1]] + np.diff(ends).astype(np.uint64))
 
 
 def _long_lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _frequencies(docs: DataFrame, like: Likeness) -> np.ndarray:
+    """For each counter, how many n-grams of all documents fall on it."""
+
+    def term(batch):
+        parts = (_sets(part["text"], like.width)[0] % np.uint64(COUNTERS) for part in cut(batch, "text"))
+        return sum(np.bincount(part.view(np.int64), minlength=COUNTERS) for part in parts)
+
+    return total(docs.select("text"), term, COUNTERS, np.int64)
+
+
 def _described(docs: DataFrame, like: Likeness) -> DataFrame:
-    """(key, n, set, grams): set size, set fingerprint (null if empty), and the n-grams to look at."""
+    """(key, n, set, grams): set size, set fingerprint (null if empty), and the rarest n-grams, as many as links need."""
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, like))
 
     def make():
+        often = shared.value
+
         def apply(batch):
             key, ends, whole = _sets(batch["text"], like.width)
             n = np.diff(ends)
-            take, _ = _sizes(n, like.percent)
-            take[n * 100 < like.percent * (n + 1)] = 0  # too small for a link to a different set
-            inside = np.arange(len(key)) - np.repeat(ends[:-1], n)
-            first = inside < np.repeat(take, n)
+            take = np.minimum(_prefix(n, like.percent), n)
+            owner = np.repeat(np.arange(len(n)), n)
+            key = key[np.lexsort((key, often[(key % np.uint64(COUNTERS)).view(np.int64)], owner))]
+            first = np.arange(len(key)) - np.repeat(ends[:-1], n) < np.repeat(take, n)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["key"],
                     pa.array(n.astype(np.int64)),
                     pa.array(whole.view(np.int64), mask=n == 0),
-                    _long_lists(key[first], np.concatenate(([0], np.cumsum(np.minimum(take, n))))),
+                    _long_lists(key[first], np.concatenate(([0], np.cumsum(take)))),
                 ],
                 ["key", "n", "set", "grams"],
             )
@@ -110,19 +126,14 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")) if labels is None else labels
 
 
-def _blocks(described: DataFrame, percent: int) -> DataFrame:
+def _blocks(described: DataFrame) -> DataFrame:
     """(set, block) of all sets that share a rare n-gram with a different set."""
-    distinct = saved(described.where(F.size("grams") > 0).select("set", "n", "grams").dropDuplicates(["set"]), "sets")
-    # counted and joined in one partitioning, so all n-grams are shuffled once
+    distinct = described.where(F.size("grams") > 0).select("set", "grams").dropDuplicates(["set"])
+    # grouped and joined in one partitioning, so these n-grams are shuffled once
     grams = distinct.select("set", F.explode("grams").alias("gram")).repartition("gram")
-    shared = grams.groupBy("gram").agg(F.count("set").alias("count")).where("count > 1")
-    counted = grams.join(shared, "gram").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
-    leave = F.floor(F.ceil(F.col("n") * percent / 100) / 10)
-    keep = F.greatest(F.lit(0), F.size("grams") - leave).cast("int")
-    rare = counted.join(distinct.select("set", "n"), "set").select("set", F.explode(F.slice("grams", 1, keep)["gram"]).alias("gram"))
-    rare = saved(rare, "rare-grams")
-    hubs = rare.groupBy("gram").agg(F.min("set").alias("b"))
-    return components(rare.join(hubs, "gram").select(F.col("set").alias("a"), "b")).select(F.col("node").alias("set"), F.col("label").alias("block"))
+    hubs = grams.groupBy("gram").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b <> last")
+    links = grams.join(hubs, "gram").select(F.col("set").alias("a"), "b")
+    return components(links).select(F.col("node").alias("set"), F.col("label").alias("block"))
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, like: Likeness) -> DataFrame:
@@ -265,7 +276,7 @@ def duplicate_groups(docs: DataFrame, like: Likeness, text: str = "text", key: s
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     described = saved(_described(docs, like), "text-sets")
-    blocks = saved(_blocks(described, like.percent), "blocks")
+    blocks = saved(_blocks(described), "blocks")
     parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     blocks = blocks.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
     sets = saved(_full_sets(docs, blocks, like).join(blocks, "set").withColumn("label", F.col("set")), "block-sets")

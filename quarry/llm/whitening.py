@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrow import map_batches, saved
-from quarry.session import ship_package
+from quarry.llm.arrow import map_batches, saved, total
 
 #: Grid steps in a unit, and the grid's value of 0.
 STEPS, ZERO = 1024, 100_000
@@ -54,29 +52,6 @@ def _on_grid(batch: pa.RecordBatch) -> np.ndarray:
     return np.floor(_matrix(batch, "entry") * STEPS).astype(np.int64) + ZERO
 
 
-def _total(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], size: int, dtype: type) -> np.ndarray:
-    """The sum of ``term`` over all batches. Tasks add up their own; two more steps add the tasks' sums."""
-    ship_package(df.sparkSession)
-
-    def added(term):
-        def run(batches):
-            total = np.zeros(size, dtype)
-            for batch in batches:
-                if batch.num_rows:
-                    total += term(batch)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        return run
-
-    def again(batch):
-        return sum(np.frombuffer(part.as_py(), dtype) for part in batch["part"])
-
-    parts = df.mapInArrow(added(term), "part binary")
-    for tasks in (max(1, isqrt(df.rdd.getNumPartitions())), 1):
-        parts = parts.repartition(tasks).mapInArrow(added(again), "part binary")
-    return np.frombuffer(parts.first()["part"], dtype)
-
-
 def covariance(df: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], mean: np.ndarray, rows: int) -> np.ndarray:
     """Covariance of the rows that ``values`` makes of each batch, centred before they are multiplied."""
 
@@ -84,7 +59,7 @@ def covariance(df: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], me
         centred = values(batch) - mean
         return (centred.T @ centred).ravel()
 
-    return _total(df, term, len(mean) ** 2, np.float64).reshape(len(mean), -1) / rows
+    return total(df, term, len(mean) ** 2, np.float64).reshape(len(mean), -1) / rows
 
 
 def eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +117,11 @@ def fitted(entries: DataFrame, components: int = COMPONENTS) -> tuple[Whitening
     if rows * (most["largest"] * STEPS + ZERO + 1) >= 2**62:
         raise OverflowError(f"{rows} vectors with entries up to {most['largest']} don't add up in 64 bits")
     entries = entries.where(F.size("entry") == size)
-    sums = _total(entries, lambda batch: _on_grid(batch).sum(0), size, np.int64)
+    sums = total(entries, lambda batch: _on_grid(batch).sum(0), size, np.int64)
     spread = covariance(entries, _on_grid, sums / rows, rows)
     variances, directions = eigenpairs(spread)
-    total = np.trace(spread)
-    explained = variances / total if total > 0 else np.full(size, np.nan)
+    whole = np.trace(spread)
+    explained = variances / whole if whole > 0 else np.full(size, np.nan)
     k = min(components, size)
     return Whitening(rows, sums, directions[:, :k], variances[:k], explained[:k]), entries
 
@@ -196,7 +171,7 @@ def identity_error(white: DataFrame, model: Whitening) -> float | None:
     if first is None:
         return None
     size = len(first["white"])
-    mean = _total(some, lambda batch: _matrix(batch, "white").sum(0), size, np.float64) / model.rows
+    mean = total(some, lambda batch: _matrix(batch, "white").sum(0), size, np.float64) / model.rows
     spread = covariance(some, lambda batch: _matrix(batch, "white"), mean, model.rows)
     return float(np.abs(spread - np.eye(size)).max())
 

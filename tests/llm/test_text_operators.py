@@ -120,6 +120,15 @@ def test_jaccard_groups_equal_brute_force(spark, empty, monkeypatch):
     assert jaccard_join.duplicate_groups(empty, jaccard_join.Likeness(4, 85)).count() == 0
 
 
+def test_texts_that_share_a_template_do_not_meet(spark):
+    shared = [f"t{i}" for i in range(60)]  # made up for the test: half of each text's words are its own
+    docs = [(i, " ".join(shared + [f"own{i}-{k}" for k in range(60)])) for i in range(300)]
+    docs += [(300, docs[7][1] + " more")]
+    frame = spark.createDataFrame(docs, "key long, text string")
+    blocks = jaccard_join._blocks(jaccard_join._described(frame, jaccard_join.Likeness(5, 80)))
+    assert blocks.count() == 2
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark, empty):
     rng = np.random.default_rng(2)
     rows = []
