@@ -12,7 +12,9 @@ their own; after that only sets outside the block's main group are compared with
 
 Rare n-grams come first in one order that all sets share. It rests on rough counts: all documents'
 n-grams are counted in a table of fixed size, which every task gets. Any shared order keeps the join
-exact; this one keeps passages that many documents share from bringing them together.
+exact; this one keeps passages that many documents share from bringing them together. A set looks at
+a few n-grams more than a link needs one of (``_sizes``), so linked sets share several of these, and
+each may leave out that many of those that turn out to be its most frequent ones.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from quarry.llm.hashing import mix, shingles, words
 PART_SETS = 2000
 #: Counters for all n-grams together.
 COUNTERS = 1 << 20
+#: One n-gram in so many is looked at beyond those needed.
+SPARE = 16
 #: Bits of the filter that tells which documents' sets are needed again.
 FILTER_BITS = 1 << 23
 
@@ -42,11 +46,10 @@ class Likeness(NamedTuple):
     percent: int
 
 
-def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
-    """Of sets of ``n``: how many of the first n-grams a link needs one of."""
-    first = n + (-n * percent // 100) + 1
-    first[n * 100 < percent * (n + 1)] = 0  # too small for a link to a different set
-    return first
+def _sizes(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sets of ``n``: how many n-grams to look at, and how many frequent ones of these to leave out."""
+    least = -(-n * percent // 100)  # of a linked set, and of its overlap
+    return n - least + 1 + n // SPARE, least // SPARE
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +75,7 @@ def _frequencies(docs: DataFrame, like: Likeness) -> np.ndarray:
 
 
 def _described(docs: DataFrame, like: Likeness) -> DataFrame:
-    """(key, n, set, grams): set size, set fingerprint (null if empty), and the rarest n-grams, as many as links need."""
+    """(key, n, set, grams): set size, set fingerprint (null if empty), and the rarest n-grams, those to look at."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, like))
 
     def make():
@@ -81,7 +84,8 @@ def _described(docs: DataFrame, like: Likeness) -> DataFrame:
         def apply(batch):
             key, ends, whole = _sets(batch["text"], like.width)
             n = np.diff(ends)
-            take = np.minimum(_prefix(n, like.percent), n)
+            take, _ = _sizes(n, like.percent)
+            take[n * 100 < like.percent * (n + 1)] = 0  # too small for a link to a different set
             owner = np.repeat(np.arange(len(n)), n)
             key = key[np.lexsort((key, often[(key % np.uint64(COUNTERS)).view(np.int64)], owner))]
             first = np.arange(len(key)) - np.repeat(ends[:-1], n) < np.repeat(take, n)
@@ -126,14 +130,20 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")) if labels is None else labels
 
 
-def _blocks(described: DataFrame) -> DataFrame:
+def _blocks(described: DataFrame, percent: int) -> DataFrame:
     """(set, block) of all sets that share a rare n-gram with a different set."""
-    distinct = described.where(F.size("grams") > 0).select("set", "grams").dropDuplicates(["set"])
-    # grouped and joined in one partitioning, so these n-grams are shuffled once
-    grams = distinct.select("set", F.explode("grams").alias("gram")).repartition("gram")
-    hubs = grams.groupBy("gram").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b <> last")
-    links = grams.join(hubs, "gram").select(F.col("set").alias("a"), "b")
-    return components(links).select(F.col("node").alias("set"), F.col("label").alias("block"))
+    looking = described.where(F.size("grams") > 0)
+    # counted and joined in one partitioning, so all n-grams are shuffled once
+    grams = looking.select("set", "grams").dropDuplicates(["set"]).select("set", F.explode("grams").alias("gram")).repartition("gram")
+    shared = grams.groupBy("gram").agg(F.count("set").alias("count")).where("count > 1")
+    counted = grams.join(shared, "gram").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
+    leave = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE)
+    keep = F.greatest(F.lit(0), F.size("grams") - leave).cast("int")
+    sizes = looking.groupBy("set").agg(F.first("n").alias("n"))
+    rare = counted.join(sizes, "set").select("set", F.explode(F.slice("grams", 1, keep)["gram"]).alias("gram"))
+    rare = saved(rare, "rare-grams")
+    hubs = rare.groupBy("gram").agg(F.min("set").alias("b"))
+    return components(rare.join(hubs, "gram").select(F.col("set").alias("a"), "b")).select(F.col("node").alias("set"), F.col("label").alias("block"))
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, like: Likeness) -> DataFrame:
@@ -276,7 +286,7 @@ def duplicate_groups(docs: DataFrame, like: Likeness, text: str = "text", key: s
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     described = saved(_described(docs, like), "text-sets")
-    blocks = saved(_blocks(described), "blocks")
+    blocks = saved(_blocks(described, like.percent), "blocks")
     parts = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     blocks = blocks.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
     sets = saved(_full_sets(docs, blocks, like).join(blocks, "set").withColumn("label", F.col("set")), "block-sets")

@@ -125,7 +125,7 @@ def test_texts_that_share_a_template_do_not_meet(spark):
     docs = [(i, " ".join(shared + [f"own{i}-{k}" for k in range(60)])) for i in range(300)]
     docs += [(300, docs[7][1] + " more")]
     frame = spark.createDataFrame(docs, "key long, text string")
-    blocks = jaccard_join._blocks(jaccard_join._described(frame, jaccard_join.Likeness(5, 80)))
+    blocks = jaccard_join._blocks(jaccard_join._described(frame, jaccard_join.Likeness(5, 80)), 80)
     assert blocks.count() == 2
 
 
