@@ -32,7 +32,7 @@ from quarry.llm.hashing import mix, shingles, words
 #: Sets that one task joins together.
 PART_SETS = 2000
 #: Counters for all n-grams together.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 16
 #: One n-gram in so many is looked at beyond those needed.
 SPARE = 16
 #: Bits of the filter that tells which documents' sets are needed again.
