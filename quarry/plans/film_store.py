@@ -22,10 +22,19 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.films import COLUMNS, KEYS, SCHEMAS, FilmTables, checked_lines, counts_from_outcomes, table_outcome
+from quarry.plans.films import (
+    COLUMNS,
+    KEYS,
+    SCHEMAS,
+    FilmTables,
+    checked_lines,
+    counts_from_outcomes,
+    with_parents,
+    without_repeats,
+)
 from quarry.session import spread, stored
 from quarry.sources.film_files import LOAD_ORDER
 
@@ -109,13 +118,16 @@ class FilmStore:
         for name in LOAD_ORDER:
             self.table(name, batches).createOrReplaceTempView(name)
 
-    def load(self, lines: dict[str, DataFrame], batch: str) -> FilmTables:
+    def load(self, lines: dict[str, DataFrame], batch: str, arrival: Column | None = None) -> FilmTables:
         """Load the given line tables as one batch, skipping files already loaded.
 
         Keys stored by earlier batches count as taken and their parents as
         present, so the result equals one load over all files together when
         every parent arrives no later than its children. Tables may be left out.
+        ``arrival``, a string made from ``file_name``, tells files apart that arrived one after the
+        other: the result is that of loading them so, in its order.
         """
+        arrival = F.lit("") if arrival is None else arrival
         committed = self.committed_batches()
         files = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("tbl"), "file_name").distinct() for name, df in lines.items()])
         if committed:
@@ -130,15 +142,20 @@ class FilmStore:
                 done = self.loaded_files().where(F.col("tbl") == name).select("file_name")
                 fresh = fresh.join(done, "file_name", "left_anti")
                 keys = self.table(name, committed).select(*KEYS[name])
-            # written once, as the key and parent checks look at every line again
-            checked = stored(checked_lines(name, spread(fresh), WRITTEN.get(name, [])), f"checked-{name}")
-            _, outcome = table_outcome(name, checked, lambda parent: self.table(parent, [*committed, batch]).select("id"), keys)
-            outcome = outcome.withColumns({"batch": F.lit(batch), "accepted": F.col("reason").isNull()})
+            checked = checked_lines(name, spread(fresh), WRITTEN.get(name, []))
+            # written once, as the key check looks at every line again
+            checked = stored(with_parents(name, checked, arrival, lambda parent: self._ids(parent, committed, batch, arrival)), f"checked-{name}")
+            outcome = without_repeats(name, checked, keys).withColumns({"batch": F.lit(batch), "accepted": F.col("reason").isNull()})
             outcome.write.mode("append").partitionBy("batch", "accepted").parquet(self._path(name))
         # every file counts as loaded, also one with nothing but a header
         files.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(self._path("_batches"))
         return self.as_tables([*committed, batch])
 
+    def _ids(self, name: str, committed: list[str], batch: str, arrival: Column) -> DataFrame:
+        """(id, since) of accepted rows: those of earlier batches were there before any line of ``batch`` arrived."""
+        new = self.lines(name, [batch]).where("accepted").select("id", arrival.alias("since"))
+        return self.table(name, committed).select("id", F.lit("").alias("since")).unionByName(new) if committed else new
+
     def replace(self, tables: dict[str, DataFrame]) -> None:
         """Store new values of all people, films and directors; readers switch to them as a whole.
 

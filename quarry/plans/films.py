@@ -24,7 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import cut_trailing_spaces, in_int32, too_long
@@ -138,7 +138,6 @@ def _table_outcome(
     table: str,
     checked: DataFrame,
     parents: list[tuple[str, DataFrame, str, str]] | None,
-    stored_keys: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, every line with its final reason) for one table.
 
@@ -148,10 +147,7 @@ def _table_outcome(
     """
     invalid = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    fresh = valid
-    if stored_keys is not None:
-        fresh = valid.join(stored_keys, KEYS[table], "left_anti")
-    accepted = firsts = first_per_key(fresh, KEYS[table])
+    accepted = firsts = first_per_key(valid, KEYS[table])
     orphan = F.lit(False)
     if parents:
         accepted = missing_parents(firsts, parents).where(F.col("missing").isNull()).drop("missing")
@@ -175,15 +171,42 @@ def table_outcome(
     table: str,
     checked: DataFrame,
     parent_ids: Callable[[str], DataFrame],
-    stored_keys: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, every line with its final reason) of one film table's ``checked_lines``.
 
-    ``parent_ids`` gives the ids of a parent table; keys in ``stored_keys``
-    count as taken.
+    ``parent_ids`` gives the ids of a parent table.
     """
     parents = [(p, parent_ids(p), col, "id") for p, col in BRIDGES[table]] if table in BRIDGES else None
-    return _table_outcome(table, checked, parents, stored_keys)
+    return _table_outcome(table, checked, parents)
+
+
+def with_parents(table: str, checked: DataFrame, arrival: Column, parents: Callable[[str], DataFrame]) -> DataFrame:
+    """``checked_lines`` with their arrival, and reason ``orphan`` where a parent is absent or arrives later.
+
+    ``parents`` gives (id, since) of a parent table: its accepted ids and when they arrived.
+    """
+    rows = checked.withColumn("arrival", arrival)
+    present = F.lit(True)
+    for parent, col in BRIDGES.get(table, []):
+        ids = parents(parent).groupBy(F.col("id").alias(col)).agg(F.min("since").alias(f"{parent}_since"))
+        rows = rows.join(ids, col, "left")
+        present = present & F.coalesce(F.col(f"{parent}_since") <= F.col("arrival"), F.lit(False))
+    reason = F.coalesce("reason", F.when(~present, "orphan"))
+    return rows.withColumn("reason", reason).select(*checked.columns, "arrival")
+
+
+def without_repeats(table: str, rows: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
+    """Every line of ``with_parents`` with its final reason: the first to arrive of those left takes the key.
+
+    Keys in ``stored_keys`` count as taken. ``rows`` is read twice, so it should be a stored table.
+    """
+    free = rows.where("reason is null")
+    if stored_keys is not None:
+        free = free.join(stored_keys, KEYS[table], "left_anti")
+    first = F.min(F.struct("arrival", "file_name", "line_no")).alias("first")
+    firsts = free.groupBy(*KEYS[table]).agg(first).select("first.file_name", "first.line_no", F.lit(True).alias("_first"))
+    reason = F.coalesce("reason", F.when(F.col("_first").isNull(), "duplicate"))
+    return rows.join(firsts, ["file_name", "line_no"], "left").withColumn("reason", reason).drop("arrival", "_first")
 
 
 def build_film_tables(lines: dict[str, DataFrame]) -> FilmTables:

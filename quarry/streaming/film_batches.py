@@ -2,9 +2,10 @@
 
 Files arrive in batches named by the number in their file name
 (``people-00003.txt`` belongs to batch ``00003``). Batches are loaded in
-order into a ``FilmStore``, each against the rows accepted so far; the
-store's manifest records which files are loaded, so a restarted run goes on
-with the others and reprocessing a loaded file adds nothing.
+order into a ``FilmStore``, each against the rows accepted so far; those that
+have piled up are written together, with the same result. The store's
+manifest records which files are loaded, so a restarted run goes on with the
+others and reprocessing a loaded file adds nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from quarry.session import scratch_path
 from quarry.sources import film_files as ff
 
 
+# Most batches written together. A stopped job loses only the ones being written.
+BATCHES_TOGETHER = 64
+
+
 def batch_of(file_name: Column) -> Column:
     """The batch a file belongs to: the last run of digits in its name."""
     return F.regexp_extract(file_name, r"([0-9]+)[^0-9]*$", 1)
@@ -45,14 +50,12 @@ def load_batches(
     ``max_batches`` stops early (as a stopped job would); the next call
     resumes with the batches still pending. Returns the batches loaded.
     """
-    done = []
-    for batch in pending_batches(lines, store):
-        if max_batches is not None and len(done) >= max_batches:
-            break
-        part = {name: df.where(batch_of(F.col("file_name")) == batch) for name, df in lines.items()}
-        store.load(part, batch)
-        done.append(batch)
-    return done
+    pending = pending_batches(lines, store)[:max_batches]
+    batch = batch_of(F.col("file_name"))
+    for at in range(0, len(pending), BATCHES_TOGETHER):
+        names = pending[at : at + BATCHES_TOGETHER]
+        store.load({name: df.where(batch.isin(names)) for name, df in lines.items()}, names[-1], batch)
+    return pending
 
 
 def film_incremental_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

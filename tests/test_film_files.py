@@ -189,3 +189,23 @@ def test_distance_over_shared_films(spark):
     found = {r.pid: r.distance for r in actor_distance(t, 1).collect()}
     assert found == {p: 0 if p == 1 else 1 if p == 2 else None if p in (4, 5) else 2 for p in people}
     assert {r.distance for r in actor_distance(t, 999).collect()} == {None}
+
+
+def test_batches_loaded_together_equal_one_after_the_other(spark, tmp_path):
+    # the first line of 2,7,x arrives before person 2, so it claims no key
+    b0 = tables(spark, person=["1,A,B,F"], movie=["7,F,1999,"], cast=["2,7,x", "1,7,x"], suffix="00000")
+    b1 = tables(spark, person=["2,C,E,M", "1,A,B,F"], cast=["2,7,x", "1,7,x", "2,7,x", "3,7,x"], suffix="00001")
+    both = {k: b0[k].unionByName(b1[k]) for k in b0}
+    together, single = (FilmStore(spark, str(tmp_path / name)) for name in ("together", "single"))
+    assert load_batches(both, together) == ["00000", "00001"]
+    assert len(together.committed_batches()) == 1
+    while load_batches(both, single, max_batches=1):
+        pass
+    found = [sorted(map(tuple, store.rejects().collect())) for store in (together, single)]
+    assert found[0] == found[1] == [
+        ("actsin", "cast-00000.txt", 2, "orphan"),
+        ("actsin", "cast-00001.txt", 3, "duplicate"),
+        ("actsin", "cast-00001.txt", 4, "duplicate"),
+        ("actsin", "cast-00001.txt", 5, "orphan"),
+        ("person", "people-00001.txt", 3, "duplicate"),
+    ]
