@@ -96,8 +96,9 @@ def film_tables_load(spark: SparkSession, root: str, store_root: str | None = No
 
 
 def film_load_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected film line with its table and reason."""
-    return film_tables(spark, root).rejects
+    """Every rejected film line with its table and reason, as the store's load wrote it."""
+    store = FilmStore(spark, scratch_path(spark, "film-store"))
+    return store.load(ff.read_film_lines(spark, root), batch="all").rejects
 
 
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -278,8 +279,4 @@ def actor_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def film_load_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines per table, file and reason, to show which files carry the dirt."""
-    return (
-        film_tables(spark, root)
-        .rejects.groupBy("tbl", "file_name", "reason")
-        .agg(F.count("*").alias("lines"))
-    )
+    return film_load_rejects(spark, root).groupBy("tbl", "file_name", "reason").agg(F.count("*").alias("lines"))

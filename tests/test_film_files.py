@@ -6,6 +6,7 @@ from conftest import line_table
 from pyspark.sql import functions as F
 
 from quarry.functions.text import legacy_rejoin
+from quarry.plans import film_reports
 from quarry.plans.film_careers import careers
 from quarry.plans.film_corrections import apply_corrections
 from quarry.plans.film_queries import actor_distance
@@ -209,3 +210,8 @@ def test_batches_loaded_together_equal_one_after_the_other(spark, tmp_path):
         ("actsin", "cast-00001.txt", 5, "orphan"),
         ("person", "people-00001.txt", 3, "duplicate"),
     ]
+
+
+def test_rejects_are_read_from_a_load_that_parses_each_line_once(spark, sf001):
+    plan = film_reports.film_load_reject_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
