@@ -38,6 +38,14 @@ def test_listing_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert got == expected
 
 
+def test_pages_of_one_arriving_file_are_parsed_by_several_tasks(spark, tmp_path):
+    src, out = str(tmp_path / "src"), tmp_path / "out"
+    _pages(spark, range(30)).coalesce(1).write.parquet(src)
+    listing_stream.run_listing_stream(spark, src, str(out), str(tmp_path / "ck"))
+    assert len(list(out.glob("*.parquet"))) > 1
+    assert listing_stream.read_listing_records(spark, str(out)).count() == 60
+
+
 def _mail(spark, rows):
     return spark.createDataFrame(rows, mail_stream.MAIL_SCHEMA)
 
