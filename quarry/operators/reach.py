@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path, stored
 
 
+def _join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join by shuffles alone: over many rounds, broadcast nodes would add up on the driver."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def steps_from(start: DataFrame, links: DataFrame) -> DataFrame:
     """(id, steps) of every node that links lead to from a node of ``start`` (id): the fewest links needed.
 
@@ -28,8 +33,8 @@ def steps_from(start: DataFrame, links: DataFrame) -> DataFrame:
         seen = spark.read.schema(found.schema).parquet(folder).select("id", "steps")
         if last.isEmpty():
             return seen
-        after = links.join(last.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
-        found = after.join(seen, "id", "left_anti").withColumn("steps", F.lit(steps))
+        after = _join(links, last.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
+        found = _join(after, seen, "id", "left_anti").withColumn("steps", F.lit(steps))
 
 
 def _chains(links: DataFrame, keep: int) -> DataFrame:
@@ -40,13 +45,13 @@ def _chains(links: DataFrame, keep: int) -> DataFrame:
     """
     ins = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("ins"), F.min("src").alias("above")).where("ins = 1")
     outs = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("outs"), F.min("dst").alias("below")).where("outs = 1")
-    chain = stored(ins.join(outs, "id").where(F.col("id") != keep).select("id", "above", "below", F.col("id").alias("least")), "chains")
+    chain = stored(_join(ins, outs, "id").where(F.col("id") != keep).select("id", "above", "below", F.col("id").alias("least")), "chains")
     further = True
     # each round doubles how far a node sees; one that still sees only chain nodes at the end is in a ring
     for _ in range(chain.count().bit_length() + 1):
         up = chain.select(F.col("id").alias("above"), F.col("above").alias("higher"))
         down = chain.select(F.col("id").alias("below"), F.col("below").alias("lower"), F.col("least").alias("other"))
-        seen = chain.select("id", "above", "below", "least").join(up, "above", "left").join(down, "below", "left")
+        seen = _join(_join(chain.select("id", "above", "below", "least"), up, "above", "left"), down, "below", "left")
         seen = seen.withColumn("further", F.col("higher").isNotNull() | F.col("lower").isNotNull())
         columns = [F.coalesce("higher", "above").alias("above"), F.coalesce("lower", "below").alias("below")]
         chain = stored(seen.select("id", *columns, F.least("least", "other").alias("least"), "further"), "chains")
@@ -60,14 +65,14 @@ def _chains(links: DataFrame, keep: int) -> DataFrame:
 def _between(parts: DataFrame, chains: DataFrame) -> DataFrame:
     """``parts`` (id, name) with the chain nodes between two nodes of one name."""
     above, below = (parts.select(F.col("id").alias(c), F.col("name").alias(f"{c}_name")) for c in ("above", "below"))
-    inner = chains.join(above, "above").join(below, "below").where("above_name = below_name")
+    inner = _join(_join(chains, above, "above"), below, "below").where("above_name = below_name")
     return parts.select("id", "name").unionByName(inner.select("id", F.col("above_name").alias("name")))
 
 
 def _within(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Links with both ends in ``nodes`` (``left_semi``) or with none there (``left_anti``)."""
     for end in ("src", "dst"):
-        links = links.join(nodes.select(F.col("id").alias(end)), end, how)
+        links = _join(links, nodes.select(F.col("id").alias(end)), end, how)
     return links.select("src", "dst")
 
 
@@ -78,18 +83,18 @@ def _components(links: DataFrame) -> DataFrame:
     out, as they are mostly in a large component. The nodes that lead back to it are its component.
     """
     degree = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("outs"))
-    degree = degree.join(links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("ins")), "id")
+    degree = _join(degree, links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("ins")), "id")
     top = stored(degree.select("id", F.struct(F.col("outs") * F.col("ins"), "id").alias("top"), F.lit(True).alias("new")), "names")
     while not top.where("new").isEmpty():
-        sent = links.join(top.where("new").select(F.col("id").alias("src"), "top"), "src")
+        sent = _join(links, top.where("new").select(F.col("id").alias("src"), "top"), "src")
         came = sent.groupBy(F.col("dst").alias("id")).agg(F.max("top").alias("came"))
         better = F.coalesce(F.col("came") > F.col("top"), F.lit(False))
-        top = stored(top.join(came, "id", "left").select("id", F.greatest("top", "came").alias("top"), better.alias("new")), "names")
+        top = stored(_join(top, came, "id", "left").select("id", F.greatest("top", "came").alias("top"), better.alias("new")), "names")
     names = top.select("id", F.col("top")["id"].alias("name"))
     ends = names.select(F.col("id").alias("src"), "name"), names.select(F.col("id").alias("dst"), F.col("name").alias("other"))
-    back = links.join(ends[0], "src").join(ends[1], "dst").where("name = other")
+    back = _join(_join(links, ends[0], "src"), ends[1], "dst").where("name = other")
     back = stored(back.select(F.col("dst").alias("src"), F.col("src").alias("dst")), "links-back")
-    return stored(steps_from(names.where("id = name"), back).select("id").join(names, "id"), "components")
+    return stored(_join(steps_from(names.where("id = name"), back).select("id"), names, "id"), "components")
 
 
 def _core(links: DataFrame, nodes: DataFrame, chains: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def _core(links: DataFrame, nodes: DataFrame, chains: DataFrame) -> DataFrame:
     count = None
     while True:
         # nodes without a way in or out are on no cycle
-        able = links.select(F.col("src").alias("id")).intersect(links.select(F.col("dst").alias("id"))).withColumn("name", F.lit(0))
+        able = _join(*(links.select(F.col(end).alias("id")).distinct() for end in ("src", "dst")), "id").withColumn("name", F.lit(0))
         able = stored(able, "nodes-on-cycles")
         before, count = count, able.count()
         if not count or _between(able, chains).count() < -best[0]:
@@ -136,10 +141,10 @@ def bow_tie(links: DataFrame) -> DataFrame:
     chains = _chains(links, keep=smallest)  # it is the core if there are no cycles
     short = chains.where("above <> below").select(F.col("above").alias("src"), F.col("below").alias("dst"))
     links = stored(_within(links, chains, "left_anti").unionByName(short).distinct(), "short-links")
-    nodes = stored(nodes.join(chains, "id", "left_anti"), "nodes")
+    nodes = stored(_join(nodes, chains, "id", "left_anti"), "nodes")
 
     core = stored(_core(links, nodes, chains), "core")
-    start = core.join(nodes, "id", "left_semi")
+    start = _join(core, nodes, "id", "left_semi")
     part = F.when(F.col("core"), "core").when(F.col("leads"), "in").when(F.col("led"), "out").otherwise("other")
     reached = [
         (core, "core"),
@@ -147,9 +152,9 @@ def bow_tie(links: DataFrame) -> DataFrame:
         (steps_from(start, links), "led"),
     ]
     for found, name in reached:
-        nodes = nodes.join(found.select("id", F.lit(True).alias(name)), "id", "left")
+        nodes = _join(nodes, found.select("id", F.lit(True).alias(name)), "id", "left")
     nodes = stored(nodes.select("id", part.alias("part")), "parts")
-    inner = chains.join(core.withColumn("core", F.lit(True)), "id", "left")
-    inner = inner.join(nodes.select(F.col("id").alias("below"), F.col("part").isin("core", "in").alias("leads")), "below", "left")
-    inner = inner.join(nodes.select(F.col("id").alias("above"), F.col("part").isin("core", "out").alias("led")), "above", "left")
+    inner = _join(chains, core.withColumn("core", F.lit(True)), "id", "left")
+    inner = _join(inner, nodes.select(F.col("id").alias("below"), F.col("part").isin("core", "in").alias("leads")), "below", "left")
+    inner = _join(inner, nodes.select(F.col("id").alias("above"), F.col("part").isin("core", "out").alias("led")), "above", "left")
     return nodes.unionByName(inner.select("id", part.alias("part")))

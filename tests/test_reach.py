@@ -64,3 +64,8 @@ def test_fewest_steps(spark):
     start = spark.createDataFrame([(1,), (1,)], "id long")
     assert {tuple(r) for r in steps_from(start, links).collect()} == {(1, 0), (2, 1), (3, 1), (4, 2)}
     assert steps_from(start.limit(0), links).count() == 0
+
+
+def test_no_nodes_are_broadcast(spark):
+    plan = bow_tie(spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src long, dst long"))._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()
