@@ -120,6 +120,17 @@ def test_network_learns_xor(spark):
     assert losses[-1][1] < losses[0][1]
 
 
+def test_network_steps_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(classify, "PART_ROWS", 64)
+    monkeypatch.setattr(classify, "PART_STEPS", 4)
+    batches, local_sgd = [], classify._local_sgd
+    monkeypatch.setattr(classify, "_local_sgd", lambda *args: batches.append(args[5]) or local_sgd(*args))
+    for rows in (32, 64, 1024):
+        df = spark.range(rows).selectExpr("array(double(id % 2)) scaled", "int(id % 2) label")
+        classify.mlp_fit(df, [4], epochs=1, batch=8, parts=2)
+    assert batches == [4, 8, 8]
+
+
 def test_stand_in_network_weights_follow_their_rule():
     p = S.stand_in_network()
     assert [a.shape for a in p] == [(57, 32), (32,), (32, 64), (64,), (64, 1), (1,)]
